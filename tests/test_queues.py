@@ -1,0 +1,12 @@
+import pytest
+
+from markflow import load_tables
+from markflow.plans import queues
+from oracle import assert_matches
+
+
+@pytest.mark.parametrize("name", ["first_attempt_queue"])
+def test_queue_matches_oracle(spark, sf001, name):
+    t = load_tables(spark, sf001)
+    df = getattr(queues, name)(t)
+    assert_matches(df, sf001, name)
