@@ -140,13 +140,12 @@ def staff_on_learner(
     t,
     role: str,
     email_suffix: str | None = None,
-    default: str | None = None,
 ) -> DataFrame:
     """Per learner, the lowest-id holder of ``role`` at the user context,
     optionally only holders whose e-mail ends with ``email_suffix``.
 
-    Returns learner_id, holder_id and holder name ('first last'); learners
-    without a holder are absent (callers left-join and apply ``default``).
+    Returns learner_id, holder_id, holder name ('first last') and e-mail; learners
+    without a holder are absent (callers left-join and choose a default).
     """
     holders = t.lms_users.select(
         F.col("id").alias("holder_id"),
@@ -161,6 +160,7 @@ def staff_on_learner(
     return edges.groupBy("learner_id").agg(
         F.min("holder_id").alias("holder_id"),
         F.min_by("holder_name", "holder_id").alias("holder_name"),
+        F.min_by("holder_email", "holder_id").alias("holder_email"),
     )
 
 
@@ -182,3 +182,13 @@ def learner_advisor(t) -> DataFrame:
         .otherwise(F.col("advisor"))
         .alias("advisor"),
     )
+
+
+def category_tree_courses(t, root: int) -> DataFrame:
+    """Courses in category ``root`` or any of its descendants: the course's
+    category path holds ``root`` as a whole segment (1 does not match 11)."""
+    from markflow.functions.predicates import in_category_tree
+
+    return t.courses.where(in_category_tree("category_path", root)).select(
+        F.col("id").alias("course_id"), "category", "category_path"
+    )
