@@ -55,3 +55,33 @@ def diff_sets(desired: DataFrame, current: DataFrame, keys: Sequence[str], op_co
 def missing_rows(wanted: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert-if-absent: the distinct wanted rows with no existing match."""
     return wanted.distinct().join(existing.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def assign_new_ids(
+    df: DataFrame, order: Sequence[str], base: int, buckets: int = 256, name: str = "id"
+) -> DataFrame:
+    """Dense new ids ``base + 1 ...`` for the rows of ``df``, in ``order``
+    within hash buckets, independent of how the input is partitioned.
+
+    Rows are hashed into a fixed number of buckets; each bucket's size is a
+    partial count (``buckets`` numbers reach the driver), prefix sums give
+    each bucket an offset, and a window partitioned by bucket numbers the
+    rows inside it. No global sort or single-task window is needed.
+    ``order`` must identify a row uniquely.
+    """
+    keyed = df.withColumn(
+        "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets))
+    )
+    sizes = {r["_bucket"]: r["n"] for r in keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets, total = [], 0
+    for b in range(buckets):
+        offsets.append((b, total))
+        total += sizes.get(b, 0)
+    spark = df.sparkSession
+    offset_df = spark.createDataFrame(offsets, "_bucket bigint, _offset bigint")
+    w = Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in order])
+    return (
+        keyed.join(F.broadcast(offset_df), "_bucket")
+        .withColumn(name, F.lit(base) + F.col("_offset") + F.row_number().over(w))
+        .drop("_bucket", "_offset")
+    )
