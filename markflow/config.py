@@ -51,6 +51,8 @@ GROUP_PREFIX = "Assessor Group"
 # Context levels of role assignments.
 CONTEXT_SYSTEM = 10
 CONTEXT_USER = 30
+# The one context of system level.
+SYSTEM_CONTEXT_ID = 1
 
 # Course completion status meaning complete.
 COURSE_COMPLETE = 50
@@ -89,6 +91,10 @@ RPL_ENABLED_MODULES = ("quiz",)
 SUPERVISOR_POSITION = 1
 SUPERVISOR_ORGANISATION = 1
 
+# Default mark of the change-feed poll: records modified in the 30 days
+# before DEFAULT_NOW are new.
+DEFAULT_LAST_SYNC = DEFAULT_NOW - 30 * DAY
+
 # Feed validation.
 USERNAME_PATTERN = "^[a-z0-9_.@-]+$"
 TEXT_LIMIT = 100

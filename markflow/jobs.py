@@ -8,12 +8,20 @@ analysts wanting other parameters call the plan functions directly with a
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from markflow import config
 from markflow.operators import facts, learners
-from markflow.plans import actions, activity, audits, dashboards, lockouts, national, queues
+from markflow.plans import actions, activity, audits, dashboards, lockouts, national, queues, sync_runs
+from markflow.plans import people_sync as people_sync_plan
+from markflow.plans import rpl_sync as rpl_sync_plan
+from markflow.plans import supervisor_sync as supervisor_sync_plan
+from markflow.session import work_dir
+from markflow.sources import feeds
 from markflow.sources.tables import load_tables
+from markflow.streaming import feeds as stream_feeds
 
 # Sample parameters for the single-person reports when run unattended: the
 # first rostered assessor, the first advisor id and the first learner id of
@@ -162,3 +170,190 @@ def learner_advisor(spark: SparkSession, location: str) -> DataFrame:
 
 def category_tree_courses(spark: SparkSession, location: str, root: int = 3) -> DataFrame:
     return learners.category_tree_courses(_t(spark, location), root)
+
+
+# Feed parsing and the people sync, step by step --------------------------------------
+# Each step returns the plan of that step over the whole feed, as the full
+# sync computes it; nothing is written.
+def _people(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW):
+    t = _t(spark, location)
+    return people_sync_plan.people_sync(t.people_feed, t.lms_users, t.profile_data, t.role_holders, now)
+
+
+def people_feed_parse(spark: SparkSession, location: str) -> DataFrame:
+    return feeds.parse_people(_t(spark, location).people_feed)
+
+
+def activity_feed_parse(spark: SparkSession, location: str) -> DataFrame:
+    return feeds.parse_activities(_t(spark, location).activity_feed).drop("received")
+
+
+def feed_changed_since(spark: SparkSession, location: str, last_sync: int = config.DEFAULT_LAST_SYNC) -> DataFrame:
+    return feeds.changed_since(feeds.parse_people(_t(spark, location).people_feed), last_sync)
+
+
+def people_normalise(spark: SparkSession, location: str) -> DataFrame:
+    return _people(spark, location).normalised.select(
+        "seq", "person_id", "username", "email", "firstname", "lastname", "auth", "suspended", "status_warning"
+    )
+
+
+def people_match(spark: SparkSession, location: str) -> DataFrame:
+    return _people(spark, location).matches.select("seq", "person_id", "userid", "tier")
+
+
+def new_person_validation(spark: SparkSession, location: str) -> DataFrame:
+    return _people(spark, location).validation.select("seq", "person_id", "valid", "reason")
+
+
+def user_creates(spark: SparkSession, location: str) -> DataFrame:
+    return _people(spark, location).creates.drop("seq")
+
+
+def user_changes(spark: SparkSession, location: str) -> DataFrame:
+    return _people(spark, location).changes
+
+
+def user_snapshot_apply(spark: SparkSession, location: str) -> DataFrame:
+    """The people sync's inserts and updates applied to the user table,
+    written as a new snapshot in a folder of its own."""
+    run = sync_runs.RunFolder(spark, f"{work_dir(spark)}/user_snapshots", "run", _run_id())
+    snapshot = run.write("users", _people(spark, location).users_snapshot)
+    return snapshot.select("id", "username", "idnumber", "email", "suspended", "deleted")
+
+
+def id_map_changes(spark: SparkSession, location: str) -> DataFrame:
+    return _people(spark, location).id_map
+
+
+def profile_field_changes(spark: SparkSession, location: str) -> DataFrame:
+    return _people(spark, location).profile_changes
+
+
+def supervisor_pick(spark: SparkSession, location: str) -> DataFrame:
+    return _people(spark, location).supervisor_picks.select("seq", "learner_id", "supervisor_id", "supervisor_ext")
+
+
+def supervisor_slot_writes(spark: SparkSession, location: str) -> DataFrame:
+    return _people(spark, location).slot_writes
+
+
+def verifier_role_grants(spark: SparkSession, location: str) -> DataFrame:
+    return _people(spark, location).verifier_grants
+
+
+def single_slot_writes(spark: SparkSession, location: str) -> DataFrame:
+    return _people(spark, location).single_slot
+
+
+def principal_name_alignment(spark: SparkSession, location: str) -> DataFrame:
+    return _people(spark, location).principal_names
+
+
+# Whole syncs, writing their tables ---------------------------------------------------
+def _run_id() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+def people_sync(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW) -> DataFrame:
+    """Reconcile the people feed; writes the new user, profile and role
+    snapshots, the change tables, events and outcomes (partitioned by run)
+    below the work folder, and returns this run's outcomes."""
+    t = _t(spark, location)
+    run = sync_runs.RunFolder(spark, f"{work_dir(spark)}/people_sync", "run", _run_id())
+    result = sync_runs.run_people_sync(t.people_feed, t.lms_users, t.profile_data, t.role_holders, run, now)
+    return result.outcomes
+
+
+def supervisor_sync(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW) -> DataFrame:
+    """Reconcile supervisor role holders with the feed's agents; writes the
+    new role snapshot and the positions of added supervisors."""
+    t = _t(spark, location)
+    run = sync_runs.RunFolder(spark, f"{work_dir(spark)}/supervisor_sync", "run", _run_id())
+    return sync_runs.run_supervisor_sync(t.people_feed, t.lms_users, t.role_holders, run, now).ops.select(
+        "learner_id", "holder_id", "op"
+    )
+
+
+def position_grants(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    ops = supervisor_sync_plan.reconcile_supervisors(
+        supervisor_sync_plan.latest_valid_people(t.people_feed), t.lms_users, t.role_holders
+    )
+    return supervisor_sync_plan.position_grants(ops, t.lms_users)
+
+
+def _rpl(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW):
+    t = _t(spark, location)
+    return rpl_sync_plan.rpl_sync(t.activity_feed, t.courses, t.quizzes, t.lms_users, t.quiz_state, now)
+
+
+def activity_resolution(spark: SparkSession, location: str) -> DataFrame:
+    return _rpl(spark, location).resolution
+
+
+def rpl_decisions(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW) -> DataFrame:
+    """Grant and revoke decisions; writes the module and criterion
+    completion change tables."""
+    r = _rpl(spark, location, now)
+    run = sync_runs.RunFolder(spark, f"{work_dir(spark)}/rpl_decisions", "run", _run_id())
+    decisions = run.write("decisions", r.decisions)
+    run.write("module_completion_changes", rpl_sync_plan.module_changes(decisions, now))
+    run.write("criterion_completion_changes", rpl_sync_plan.criterion_changes(decisions, now))
+    return decisions.select("seq", "userid", "criteriaid", "result", "completionstate", "rpl", "timecompleted")
+
+
+def rpl_sync(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW) -> DataFrame:
+    """Grant or revoke prior-learning credit from the activity feed; writes
+    the completion change tables, credit events, the new learner state and
+    the outcomes."""
+    t = _t(spark, location)
+    run = sync_runs.RunFolder(spark, f"{work_dir(spark)}/rpl_sync", "run", _run_id())
+    result = sync_runs.run_rpl_sync(
+        t.activity_feed, t.courses, t.quizzes, t.lms_users, t.quiz_state, run, now
+    )
+    return result.outcomes.select("seq", "record_id", "outcome", "reason", "userid", "criteriaid", "alert")
+
+
+def change_events(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW) -> DataFrame:
+    """Events of both syncs' real changes, appended to the event table."""
+    events = _people(spark, location, now).events.unionByName(_rpl(spark, location, now).events)
+    run = sync_runs.RunFolder(spark, f"{work_dir(spark)}/change_events", "run", _run_id())
+    return run.write("events", events.dropDuplicates(["event", "userid", "objectid"]))
+
+
+def sync_outcome_summary(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW) -> DataFrame:
+    t = _t(spark, location)
+    return sync_runs.outcome_summary(
+        _people(spark, location, now).outcomes,
+        _rpl(spark, location, now).outcomes,
+        t.people_feed,
+        t.activity_feed,
+    )
+
+
+# Streams ------------------------------------------------------------------------------
+def people_sync_stream(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW) -> DataFrame:
+    """The people sync over the feed folder read as a stream, in a fresh
+    stream folder (checkpoint and per-batch tables)."""
+    t = _t(spark, location)
+    root = f"{work_dir(spark)}/people_sync_stream/{_run_id()}"
+    return stream_feeds.people_sync_stream(
+        spark, f"{location}/people_feed.parquet", t.lms_users, t.profile_data, t.role_holders, root, now
+    )
+
+
+def rpl_sync_stream(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW) -> DataFrame:
+    t = _t(spark, location)
+    root = f"{work_dir(spark)}/rpl_sync_stream/{_run_id()}"
+    return stream_feeds.rpl_sync_stream(
+        spark, f"{location}/activity_feed.parquet", t.courses, t.quizzes, t.lms_users, t.quiz_state, root, now
+    )
+
+
+def supervisor_sync_stream(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW) -> DataFrame:
+    t = _t(spark, location)
+    root = f"{work_dir(spark)}/supervisor_sync_stream/{_run_id()}"
+    return stream_feeds.supervisor_sync_stream(
+        spark, f"{location}/people_feed.parquet", t.lms_users, t.role_holders, root, now
+    )

@@ -324,10 +324,15 @@ def _current_fields(profile: DataFrame, fields) -> DataFrame:
     )
 
 
-def synced_people(matched: DataFrame, creates: DataFrame, checked: DataFrame) -> DataFrame:
+def synced_people(
+    matched: DataFrame, creates: DataFrame, checked: DataFrame, per_user: bool = True
+) -> DataFrame:
     """Every person the batch synced, with its user id and whether it was
-    created: matched records (the highest seq per user) and new users."""
-    m = one_per_key(matched, ["userid"], [F.col("seq").desc()]).select(
+    created: matched records (the highest seq per user unless ``per_user``
+    is false) and new users."""
+    if per_user:
+        matched = one_per_key(matched, ["userid"], [F.col("seq").desc()])
+    m = matched.select(
         "seq", "person_id", "userid", "username", "email", "assessorgroup",
         "trainingsupervisorid", "agents", F.lit(False).alias("created"),
     )
@@ -494,7 +499,7 @@ def single_slot_writes(people: DataFrame, profile: DataFrame) -> DataFrame:
 def align_principal_names(normalised: DataFrame, users: DataFrame) -> DataFrame:
     """Opt-in pass: where a record has a principal name, make the username
     and e-mail of the user with that name (case ignored) match it exactly."""
-    latest = latest_per_person(normalised).where(_nonempty(F.col("userprincipalname")))
+    latest = latest_per_person(normalised.where(_nonempty(F.col("userprincipalname"))))
     live = users.where(F.col("deleted") == 0).select(
         F.col("id").alias("userid"), F.col("username").alias("u_username"),
         F.col("email").alias("u_email"), F.lower("username").alias("_key"),
@@ -513,20 +518,30 @@ def align_principal_names(normalised: DataFrame, users: DataFrame) -> DataFrame:
 
 
 # 7. Whole batch ------------------------------------------------------------------------
+def _identity_stage(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
 @dataclass
 class PeopleSync:
     """Every table one batch of the people sync produces."""
 
     parsed: DataFrame
+    normalised: DataFrame
+    matches: DataFrame
+    validation: DataFrame
     outcomes: DataFrame
     creates: DataFrame
     changes: DataFrame
+    user_changes: DataFrame
     users_snapshot: DataFrame
     id_map: DataFrame
     profile_changes: DataFrame
     supervisor_picks: DataFrame
     slot_writes: DataFrame
     verifier_grants: DataFrame
+    single_slot: DataFrame
+    principal_names: DataFrame
     events: DataFrame
 
 
@@ -534,6 +549,16 @@ def _invalid_reason() -> Column:
     return F.when(~F.col("is_object"), F.lit("not an object")).otherwise(F.try_element_at("missing", F.lit(1)))
 
 
+def user_change_rows(diffs: DataFrame, creates: DataFrame, users: DataFrame, now: int) -> DataFrame:
+    """The keyed change table of the user table: ``insert`` rows for new
+    users and ``update`` rows (the full new row) for accepted changes."""
+    return (
+        created_user_rows(creates)
+        .withColumn("op", F.lit("insert"))
+        .unionByName(updated_user_rows(diffs, users, now).withColumn("op", F.lit("update")))
+    )
+
+
 def people_sync(
     feed: DataFrame,
     users: DataFrame,
@@ -541,31 +566,37 @@ def people_sync(
     roles: DataFrame,
     now: int = config.DEFAULT_NOW,
     cfg: PeopleConfig = PeopleConfig(),
+    stage=_identity_stage,
 ) -> PeopleSync:
-    """Reconcile one batch of person records against the current snapshot."""
+    """Reconcile one batch of person records against the current snapshot.
+
+    ``stage(name, df)`` may materialise the shared intermediate tables
+    (matches, validation, diffs) so that the many outputs derived from them
+    do not each recompute the parse and the joins; by default the result is
+    one lazy plan per output.
+    """
+    from markflow.sources.sinks import apply_changes
+
     parsed = parse_people(feed)
     normalised = normalise_people(parsed)
     latest = latest_per_person(normalised)
-    matched_all = match_people(latest, users)
+    matched_all = stage("matches", match_people(latest, users))
     matched = matched_all.where(F.col("userid").isNotNull())
     unmatched = matched_all.where(F.col("userid").isNull()).drop("userid", "tier")
-    checked = validate_new_people(unmatched, users, cfg)
+    checked = stage("validation", validate_new_people(unmatched, users, cfg))
     creates = create_users(checked.where(F.col("valid")), max_user_id(users), now)
-    diffs = diff_users(matched, users, cfg)
+    diffs = stage("diffs", diff_users(matched, users, cfg))
 
-    snapshot = (
-        users.join(diffs.where((F.size("changed") > 0) & ~F.col("rejected")).select(F.col("userid").alias("id")), "id", "left_anti")
-        .select(*USER_COLUMNS)
-        .unionByName(updated_user_rows(diffs, users, now))
-        .unionByName(created_user_rows(creates))
-    )
+    changes = user_change_rows(diffs, creates, users, now)
+    snapshot = apply_changes(users.select(*USER_COLUMNS), changes, ["id"])
 
     people = synced_people(matched, creates, checked)
-    picks = pick_supervisor(people, users)
+    every_record = synced_people(matched, creates, checked, per_user=False)
+    picks = pick_supervisor(every_record, users)
 
     # Outcomes: one per distinct seq.
     rows = parsed.dropDuplicates(["seq"]).select("seq", F.col("id").alias("person_id"), "valid", "is_object", "missing")
-    kept = latest.select("seq", F.lit(True).alias("_kept"))
+    kept = matched_all.select("seq", F.lit(True).alias("_kept"))
     winners = one_per_key(matched, ["userid"], [F.col("seq").desc()]).select(
         "seq", F.col("userid").alias("_matched_user")
     )
@@ -588,7 +619,7 @@ def people_sync(
     outcome = (
         F.when(~F.col("valid"), F.lit("invalid"))
         .when(F.col("_kept").isNull() | F.col("_lost").isNotNull(), F.lit("superseded"))
-        .when(F.col("_matched_user").isNotNull() & F.col("rejected"), F.lit("rejected"))
+        .when(F.col("_matched_user").isNotNull() & F.col("_changed") & F.col("rejected"), F.lit("rejected"))
         .when(F.col("_matched_user").isNotNull() & F.col("_changed"), F.lit("updated"))
         .when(F.col("_matched_user").isNotNull(), F.lit("unchanged"))
         .when(F.col("_reject_reason").isNotNull(), F.lit("rejected"))
@@ -611,15 +642,21 @@ def people_sync(
     events = user_events(creates, updated_user_rows(diffs, users, now), now)
     return PeopleSync(
         parsed=parsed,
+        normalised=normalised,
+        matches=matched_all,
+        validation=checked,
         outcomes=outcomes,
         creates=creates,
         changes=user_changes(diffs),
+        user_changes=changes,
         users_snapshot=snapshot,
         id_map=id_map_changes(creates, diffs, users),
         profile_changes=profile_field_changes(people, profile),
         supervisor_picks=picks,
         slot_writes=supervisor_slot_writes(picks, profile, users),
         verifier_grants=verifier_role_grants(picks, roles),
+        single_slot=single_slot_writes(people, profile),
+        principal_names=align_principal_names(normalised, users),
         events=events,
     )
 
@@ -637,3 +674,50 @@ def user_events(creates: DataFrame, updated: DataFrame, now: int) -> DataFrame:
         .select(F.lit("user_suspended").alias("event"), F.col("id").alias("userid"), F.col("id").alias("objectid"))
     )
     return created.unionByName(suspended).withColumn("time", F.lit(now).cast("bigint"))
+
+
+def apply_profile_changes(profile: DataFrame, *changes: DataFrame) -> DataFrame:
+    """Profile rows after field writes: each written (userid, fieldid) takes
+    the new value; fields not stored before get new row ids above the
+    current maximum. Later change tables win over earlier ones."""
+    from markflow.operators.relational import assign_new_ids
+
+    writes = None
+    for rank, ch in enumerate(changes):
+        rows = ch.select("userid", F.col("fieldid").cast("int").alias("fieldid"), "data", F.lit(rank).alias("_rank"))
+        writes = rows if writes is None else writes.unionByName(rows)
+    writes = one_per_key(writes, ["userid", "fieldid"], [F.col("_rank").desc()]).drop("_rank")
+    current = profile.select("id", "userid", "fieldid", "dataformat")
+    updated = writes.join(current, ["userid", "fieldid"], "inner").select(
+        "id", "userid", "fieldid", "data", "dataformat"
+    )
+    fresh = writes.join(current, ["userid", "fieldid"], "left_anti")
+    max_id = profile.agg(F.max("id").alias("m")).first()["m"] or 0
+    inserted = assign_new_ids(fresh, ["userid", "fieldid"], int(max_id)).select(
+        "id", "userid", "fieldid", "data", F.lit(0).alias("dataformat")
+    )
+    untouched = profile.join(writes.select("userid", "fieldid"), ["userid", "fieldid"], "left_anti")
+    return untouched.select("id", "userid", "fieldid", "data", "dataformat").unionByName(
+        updated
+    ).unionByName(inserted)
+
+
+def apply_role_grants(roles: DataFrame, grants: DataFrame, now: int) -> DataFrame:
+    """Role assignments after the verifier grants, with new ids above the
+    current maximum."""
+    from markflow.operators.relational import assign_new_ids
+
+    max_id = roles.agg(F.max("id").alias("m")).first()["m"] or 0
+    roleid = roles.where(F.col("role") == "verifier").agg(F.min("roleid").alias("r")).first()["r"] or 0
+    added = assign_new_ids(grants, ["supervisor_id"], int(max_id)).select(
+        "id",
+        F.lit(roleid).cast("bigint").alias("roleid"),
+        F.col("role"),
+        F.lit(config.SYSTEM_CONTEXT_ID).cast("bigint").alias("contextid"),
+        F.col("contextlevel").cast("int").alias("contextlevel"),
+        F.lit(0).cast("bigint").alias("instanceid"),
+        F.col("supervisor_id").alias("userid"),
+        F.lit(now).cast("bigint").alias("timemodified"),
+        F.lit(0).cast("bigint").alias("modifierid"),
+    )
+    return roles.unionByName(added.select(*roles.columns))

@@ -33,11 +33,27 @@ def _lowest_by(df: DataFrame, key, name: str) -> DataFrame:
     return df.groupBy(key.alias("_key")).agg(F.min("id").alias(name))
 
 
-def resolve_activities(valid: DataFrame, courses: DataFrame, quizzes: DataFrame, users: DataFrame) -> DataFrame:
+def completion_criteria(state: DataFrame) -> DataFrame:
+    """The course completion criteria that exist: distinct (course,
+    criteriaid) pairs of the learner state. Partial aggregation keeps the
+    shuffle to one row per criterion and task; the result is bounded by the
+    quiz catalogue."""
+    return (
+        state.where(F.col("criterion").isNotNull())
+        .select(F.col("criterion.course").alias("courseid"), F.col("criterion.criteriaid").alias("_cmid"))
+        .distinct()
+        .withColumn("_has_criterion", F.lit(True))
+    )
+
+
+def resolve_activities(
+    valid: DataFrame, courses: DataFrame, quizzes: DataFrame, users: DataFrame, state: DataFrame
+) -> DataFrame:
     """One row per valid record: courseid, userid, quiz, criteriaid and the
     reason of the first miss (null when fully resolved). Text matches ignore
     case. An empty external id never matches, so the lookup falls back to the
-    course code or username."""
+    course code or username. The criterion is the quiz's course module, and
+    must exist as a completion criterion of the course."""
     c_id = _lowest_by(courses.where(_nonempty("idnumber")), F.lower("idnumber"), "_c_id")
     c_code = _lowest_by(courses, F.lower("shortname"), "_c_code")
     live = users.where(F.col("deleted") == 0)
@@ -62,16 +78,20 @@ def resolve_activities(valid: DataFrame, courses: DataFrame, quizzes: DataFrame,
     q = quizzes.groupBy(
         F.col("course").alias("courseid"), F.lower(F.trim("name")).alias("_name_key")
     ).agg(F.min("id").alias("quiz"), F.min_by("cmid", "id").alias("_cmid"))
-    rows = rows.join(q, ["courseid", "_name_key"], "left")
+    rows = rows.join(q, ["courseid", "_name_key"], "left").join(
+        completion_criteria(state), ["courseid", "_cmid"], "left"
+    )
     reason = (
         F.when(F.col("courseid").isNull(), F.lit("course not found"))
         .when(F.col("userid").isNull(), F.lit("user not found"))
         .when(F.col("_nparts") != 2, F.lit("bad type"))
         .when(F.coalesce(F.col("module") != "quiz", F.lit(True)), F.lit("module not found"))
         .when(F.col("quiz").isNull(), F.lit("activity not found"))
-        .when(F.col("_cmid").isNull(), F.lit("criterion not found"))
+        .when(F.col("_has_criterion").isNull(), F.lit("criterion not found"))
+    )
+    return rows.withColumn("reason", reason).withColumn(
+        "criteriaid", F.when(F.col("_has_criterion"), F.col("_cmid"))
     )
-    return rows.withColumn("reason", reason).withColumn("criteriaid", F.col("_cmid"))
 
 
 def decide_rpl(
@@ -245,13 +265,17 @@ def rpl_sync(
     now: int = config.DEFAULT_NOW,
     marker: str = config.RPL_MARKER,
     enabled: Sequence[str] = config.RPL_ENABLED_MODULES,
+    stage=lambda name, df: df,
 ) -> RplSync:
+    """One batch of the prior-learning sync against the current learner
+    state. ``stage(name, df)`` may materialise the resolution and the
+    decisions, which every output derives from."""
     parsed = parse_activities(feed).dropDuplicates(["seq"])
     valid = parsed.where(F.col("valid"))
-    resolution = resolve_activities(valid, courses, quizzes, users)
+    resolution = stage("resolution", resolve_activities(valid, courses, quizzes, users, state))
     resolved = resolution.where(F.col("reason").isNull())
     latest = one_per_key(resolved, ["userid", "criteriaid"], [F.col("seq").desc()])
-    decisions = decide_rpl(latest, state, now, marker, enabled)
+    decisions = stage("decisions", decide_rpl(latest, state, now, marker, enabled))
 
     res = resolution.select(
         "seq", F.col("reason").alias("_miss"), F.col("userid").alias("_uid"), F.col("criteriaid").alias("_cid")

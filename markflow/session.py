@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+_LOCAL_WORK: dict[str, str] = {}
+
 # Settings every job assumes. Times are computed in UTC; adaptive execution
 # re-plans joins from runtime sizes, coalesces small shuffle partitions and
 # splits skewed ones.
@@ -53,6 +56,13 @@ def work_dir(spark: SparkSession) -> str:
     location = spark.sparkContext.getCheckpointDir()
     if not location:
         location = spark.conf.get("spark.checkpoint.dir", None)
+    if not location and spark.sparkContext.master.startswith("local"):
+        # A single-machine session shares its disk with every task, so a
+        # folder of its own stands in for the shared one.
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_WORK:
+            _LOCAL_WORK[app] = tempfile.mkdtemp(prefix="markflow-work-")
+        location = _LOCAL_WORK[app]
     if not location:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder "
