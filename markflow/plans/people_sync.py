@@ -20,6 +20,7 @@ the lowest ``seq`` wins a contested new e-mail or username, and the highest
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -522,27 +523,158 @@ def _identity_stage(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-@dataclass
 class PeopleSync:
-    """Every table one batch of the people sync produces."""
-
-    parsed: DataFrame
-    normalised: DataFrame
-    matches: DataFrame
-    validation: DataFrame
-    outcomes: DataFrame
-    creates: DataFrame
-    changes: DataFrame
-    user_changes: DataFrame
-    users_snapshot: DataFrame
-    id_map: DataFrame
-    profile_changes: DataFrame
-    supervisor_picks: DataFrame
-    slot_writes: DataFrame
-    verifier_grants: DataFrame
-    single_slot: DataFrame
-    principal_names: DataFrame
-    events: DataFrame
+    """Every table one batch of the people sync produces, built on first
+    use: asking for one step's table plans only that step and what it
+    depends on.
+
+    ``stage(name, df)`` may materialise the shared intermediate tables
+    (matches, validation, diffs) so that the many outputs derived from them
+    do not each recompute the parse and the joins; by default each output
+    is one lazy plan.
+    """
+
+    def __init__(
+        self,
+        feed: DataFrame,
+        users: DataFrame,
+        profile: DataFrame,
+        roles: DataFrame,
+        now: int = config.DEFAULT_NOW,
+        cfg: PeopleConfig = PeopleConfig(),
+        stage=_identity_stage,
+    ):
+        self.feed, self.users, self.profile, self.roles = feed, users, profile, roles
+        self.now, self.cfg, self.stage = now, cfg, stage
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        return parse_people(self.feed)
+
+    @cached_property
+    def normalised(self) -> DataFrame:
+        return normalise_people(self.parsed)
+
+    @cached_property
+    def matches(self) -> DataFrame:
+        return self.stage("matches", match_people(latest_per_person(self.normalised), self.users))
+
+    @cached_property
+    def matched(self) -> DataFrame:
+        return self.matches.where(F.col("userid").isNotNull())
+
+    @cached_property
+    def validation(self) -> DataFrame:
+        unmatched = self.matches.where(F.col("userid").isNull()).drop("userid", "tier")
+        return self.stage("validation", validate_new_people(unmatched, self.users, self.cfg))
+
+    @cached_property
+    def creates(self) -> DataFrame:
+        return create_users(self.validation.where(F.col("valid")), max_user_id(self.users), self.now)
+
+    @cached_property
+    def diffs(self) -> DataFrame:
+        return self.stage("diffs", diff_users(self.matched, self.users, self.cfg))
+
+    @cached_property
+    def changes(self) -> DataFrame:
+        return user_changes(self.diffs)
+
+    @cached_property
+    def user_changes(self) -> DataFrame:
+        return user_change_rows(self.diffs, self.creates, self.users, self.now)
+
+    @cached_property
+    def users_snapshot(self) -> DataFrame:
+        from markflow.sources.sinks import apply_changes
+
+        return apply_changes(self.users.select(*USER_COLUMNS), self.user_changes, ["id"])
+
+    @cached_property
+    def people(self) -> DataFrame:
+        return synced_people(self.matched, self.creates, self.validation)
+
+    @cached_property
+    def id_map(self) -> DataFrame:
+        return id_map_changes(self.creates, self.diffs, self.users)
+
+    @cached_property
+    def profile_changes(self) -> DataFrame:
+        return profile_field_changes(self.people, self.profile)
+
+    @cached_property
+    def supervisor_picks(self) -> DataFrame:
+        every_record = synced_people(self.matched, self.creates, self.validation, per_user=False)
+        return pick_supervisor(every_record, self.users)
+
+    @cached_property
+    def slot_writes(self) -> DataFrame:
+        return supervisor_slot_writes(self.supervisor_picks, self.profile, self.users)
+
+    @cached_property
+    def verifier_grants(self) -> DataFrame:
+        return verifier_role_grants(self.supervisor_picks, self.roles)
+
+    @cached_property
+    def single_slot(self) -> DataFrame:
+        return single_slot_writes(self.people, self.profile)
+
+    @cached_property
+    def principal_names(self) -> DataFrame:
+        return align_principal_names(self.normalised, self.users)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return user_events(self.creates, updated_user_rows(self.diffs, self.users, self.now), self.now)
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """One outcome per distinct seq."""
+        matched = self.matched
+        rows = self.parsed.dropDuplicates(["seq"]).select(
+            "seq", F.col("id").alias("person_id"), "valid", "is_object", "missing"
+        )
+        kept = self.matches.select("seq", F.lit(True).alias("_kept"))
+        winners = one_per_key(matched, ["userid"], [F.col("seq").desc()]).select(
+            "seq", F.col("userid").alias("_matched_user")
+        )
+        lost_contest = matched.select("seq").join(winners.select("seq"), "seq", "left_anti").withColumn(
+            "_lost", F.lit(True)
+        )
+        diff_flags = self.diffs.select("seq", (F.size("changed") > 0).alias("_changed"), "rejected")
+        check_flags = self.validation.select("seq", F.col("reason").alias("_reject_reason"))
+        created_ids = self.creates.select("seq", F.col("id").alias("_new_id"))
+        o = (
+            rows.join(kept, "seq", "left")
+            .join(winners, "seq", "left")
+            .join(lost_contest, "seq", "left")
+            .join(diff_flags, "seq", "left")
+            .join(check_flags, "seq", "left")
+            .join(created_ids, "seq", "left")
+        )
+        matched_user = F.col("_matched_user").isNotNull()
+        outcome = (
+            F.when(~F.col("valid"), F.lit("invalid"))
+            .when(F.col("_kept").isNull() | F.col("_lost").isNotNull(), F.lit("superseded"))
+            .when(matched_user & F.col("_changed") & F.col("rejected"), F.lit("rejected"))
+            .when(matched_user & F.col("_changed"), F.lit("updated"))
+            .when(matched_user, F.lit("unchanged"))
+            .when(F.col("_reject_reason").isNotNull(), F.lit("rejected"))
+            .otherwise(F.lit("created"))
+        )
+        return o.withColumn("outcome", outcome).select(
+            "seq",
+            "person_id",
+            "outcome",
+            F.when(F.col("outcome") == "invalid", _invalid_reason())
+            .when((F.col("outcome") == "rejected") & matched_user, F.lit("too long"))
+            .when(F.col("outcome") == "rejected", F.col("_reject_reason"))
+            .alias("reason"),
+            F.when(F.col("outcome").isin("updated", "unchanged", "rejected"), F.col("_matched_user"))
+            .when(F.col("outcome") == "created", F.col("_new_id"))
+            .alias("userid"),
+            F.col("outcome").isin("rejected", "invalid").alias("alert"),
+        )
 
 
 def _invalid_reason() -> Column:
@@ -568,97 +700,8 @@ def people_sync(
     cfg: PeopleConfig = PeopleConfig(),
     stage=_identity_stage,
 ) -> PeopleSync:
-    """Reconcile one batch of person records against the current snapshot.
-
-    ``stage(name, df)`` may materialise the shared intermediate tables
-    (matches, validation, diffs) so that the many outputs derived from them
-    do not each recompute the parse and the joins; by default the result is
-    one lazy plan per output.
-    """
-    from markflow.sources.sinks import apply_changes
-
-    parsed = parse_people(feed)
-    normalised = normalise_people(parsed)
-    latest = latest_per_person(normalised)
-    matched_all = stage("matches", match_people(latest, users))
-    matched = matched_all.where(F.col("userid").isNotNull())
-    unmatched = matched_all.where(F.col("userid").isNull()).drop("userid", "tier")
-    checked = stage("validation", validate_new_people(unmatched, users, cfg))
-    creates = create_users(checked.where(F.col("valid")), max_user_id(users), now)
-    diffs = stage("diffs", diff_users(matched, users, cfg))
-
-    changes = user_change_rows(diffs, creates, users, now)
-    snapshot = apply_changes(users.select(*USER_COLUMNS), changes, ["id"])
-
-    people = synced_people(matched, creates, checked)
-    every_record = synced_people(matched, creates, checked, per_user=False)
-    picks = pick_supervisor(every_record, users)
-
-    # Outcomes: one per distinct seq.
-    rows = parsed.dropDuplicates(["seq"]).select("seq", F.col("id").alias("person_id"), "valid", "is_object", "missing")
-    kept = matched_all.select("seq", F.lit(True).alias("_kept"))
-    winners = one_per_key(matched, ["userid"], [F.col("seq").desc()]).select(
-        "seq", F.col("userid").alias("_matched_user")
-    )
-    lost_contest = matched.select("seq").join(winners.select("seq"), "seq", "left_anti").withColumn(
-        "_lost", F.lit(True)
-    )
-    diff_flags = diffs.select(
-        "seq", (F.size("changed") > 0).alias("_changed"), "rejected"
-    )
-    check_flags = checked.select("seq", F.col("reason").alias("_reject_reason"))
-    created_ids = creates.select("seq", F.col("id").alias("_new_id"))
-    o = (
-        rows.join(kept, "seq", "left")
-        .join(winners, "seq", "left")
-        .join(lost_contest, "seq", "left")
-        .join(diff_flags, "seq", "left")
-        .join(check_flags, "seq", "left")
-        .join(created_ids, "seq", "left")
-    )
-    outcome = (
-        F.when(~F.col("valid"), F.lit("invalid"))
-        .when(F.col("_kept").isNull() | F.col("_lost").isNotNull(), F.lit("superseded"))
-        .when(F.col("_matched_user").isNotNull() & F.col("_changed") & F.col("rejected"), F.lit("rejected"))
-        .when(F.col("_matched_user").isNotNull() & F.col("_changed"), F.lit("updated"))
-        .when(F.col("_matched_user").isNotNull(), F.lit("unchanged"))
-        .when(F.col("_reject_reason").isNotNull(), F.lit("rejected"))
-        .otherwise(F.lit("created"))
-    )
-    outcomes = o.withColumn("outcome", outcome).select(
-        "seq",
-        "person_id",
-        "outcome",
-        F.when(F.col("outcome") == "invalid", _invalid_reason())
-        .when((F.col("outcome") == "rejected") & F.col("_matched_user").isNotNull(), F.lit("too long"))
-        .when(F.col("outcome") == "rejected", F.col("_reject_reason"))
-        .alias("reason"),
-        F.when(F.col("outcome").isin("updated", "unchanged", "rejected"), F.col("_matched_user"))
-        .when(F.col("outcome") == "created", F.col("_new_id"))
-        .alias("userid"),
-        F.col("outcome").isin("rejected", "invalid").alias("alert"),
-    )
-
-    events = user_events(creates, updated_user_rows(diffs, users, now), now)
-    return PeopleSync(
-        parsed=parsed,
-        normalised=normalised,
-        matches=matched_all,
-        validation=checked,
-        outcomes=outcomes,
-        creates=creates,
-        changes=user_changes(diffs),
-        user_changes=changes,
-        users_snapshot=snapshot,
-        id_map=id_map_changes(creates, diffs, users),
-        profile_changes=profile_field_changes(people, profile),
-        supervisor_picks=picks,
-        slot_writes=supervisor_slot_writes(picks, profile, users),
-        verifier_grants=verifier_role_grants(picks, roles),
-        single_slot=single_slot_writes(people, profile),
-        principal_names=align_principal_names(normalised, users),
-        events=events,
-    )
+    """Reconcile one batch of person records against the current snapshot."""
+    return PeopleSync(feed, users, profile, roles, now, cfg, stage)
 
 
 def user_events(creates: DataFrame, updated: DataFrame, now: int) -> DataFrame:

@@ -15,7 +15,7 @@ not one query per record.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -244,16 +244,95 @@ def apply_to_state(state: DataFrame, decisions: DataFrame, now: int, marker: str
     return updated.unionByName(created)
 
 
-@dataclass
 class RplSync:
-    parsed: DataFrame
-    resolution: DataFrame
-    decisions: DataFrame
-    outcomes: DataFrame
-    module_changes: DataFrame
-    criterion_changes: DataFrame
-    events: DataFrame
-    state_snapshot: DataFrame
+    """Every table one batch of the prior-learning sync produces, built on
+    first use. ``stage(name, df)`` may materialise the resolution and the
+    decisions, which every output derives from."""
+
+    def __init__(
+        self,
+        feed: DataFrame,
+        courses: DataFrame,
+        quizzes: DataFrame,
+        users: DataFrame,
+        state: DataFrame,
+        now: int = config.DEFAULT_NOW,
+        marker: str = config.RPL_MARKER,
+        enabled: Sequence[str] = config.RPL_ENABLED_MODULES,
+        stage=lambda name, df: df,
+    ):
+        self.feed, self.courses, self.quizzes, self.users, self.state = feed, courses, quizzes, users, state
+        self.now, self.marker, self.enabled, self.stage = now, marker, tuple(enabled), stage
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        return parse_activities(self.feed).dropDuplicates(["seq"])
+
+    @cached_property
+    def resolved_all(self) -> DataFrame:
+        valid = self.parsed.where(F.col("valid"))
+        return self.stage(
+            "resolution", resolve_activities(valid, self.courses, self.quizzes, self.users, self.state)
+        )
+
+    @cached_property
+    def resolution(self) -> DataFrame:
+        return self.resolved_all.select("seq", "courseid", "userid", "quiz", "criteriaid", "reason")
+
+    @cached_property
+    def decisions(self) -> DataFrame:
+        resolved = self.resolved_all.where(F.col("reason").isNull())
+        latest = one_per_key(resolved, ["userid", "criteriaid"], [F.col("seq").desc()])
+        return self.stage("decisions", decide_rpl(latest, self.state, self.now, self.marker, self.enabled))
+
+    @cached_property
+    def module_changes(self) -> DataFrame:
+        return module_changes(self.decisions, self.now)
+
+    @cached_property
+    def criterion_changes(self) -> DataFrame:
+        return criterion_changes(self.decisions, self.now, self.marker)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return rpl_events(self.decisions, self.now)
+
+    @cached_property
+    def state_snapshot(self) -> DataFrame:
+        return apply_to_state(self.state, self.decisions, self.now, self.marker)
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        res = self.resolved_all.select(
+            "seq", F.col("reason").alias("_miss"), F.col("userid").alias("_uid"), F.col("criteriaid").alias("_cid")
+        )
+        dec = self.decisions.select("seq", "result")
+        o = (
+            self.parsed.select("seq", "record_id", "valid", "is_object", "missing")
+            .join(res, "seq", "left")
+            .join(dec, "seq", "left")
+        )
+        outcome = (
+            F.when(~F.col("valid"), F.lit("invalid"))
+            .when(F.col("_miss").isNotNull(), F.lit("rejected"))
+            .when(F.col("result").isNull(), F.lit("superseded"))
+            .otherwise(F.col("result"))
+        )
+        invalid_reason = F.when(~F.col("is_object"), F.lit("not an object")).otherwise(
+            F.try_element_at("missing", F.lit(1))
+        )
+        return o.withColumn("outcome", outcome).select(
+            "seq",
+            "record_id",
+            "outcome",
+            F.when(F.col("outcome") == "invalid", invalid_reason)
+            .when(F.col("_miss").isNotNull(), F.col("_miss"))
+            .when(F.col("outcome") == "rejected", F.lit("rpl disabled"))
+            .alias("reason"),
+            F.col("_uid").alias("userid"),
+            F.col("_cid").alias("criteriaid"),
+            F.col("outcome").isin("rejected", "invalid").alias("alert"),
+        )
 
 
 def rpl_sync(
@@ -267,47 +346,5 @@ def rpl_sync(
     enabled: Sequence[str] = config.RPL_ENABLED_MODULES,
     stage=lambda name, df: df,
 ) -> RplSync:
-    """One batch of the prior-learning sync against the current learner
-    state. ``stage(name, df)`` may materialise the resolution and the
-    decisions, which every output derives from."""
-    parsed = parse_activities(feed).dropDuplicates(["seq"])
-    valid = parsed.where(F.col("valid"))
-    resolution = stage("resolution", resolve_activities(valid, courses, quizzes, users, state))
-    resolved = resolution.where(F.col("reason").isNull())
-    latest = one_per_key(resolved, ["userid", "criteriaid"], [F.col("seq").desc()])
-    decisions = stage("decisions", decide_rpl(latest, state, now, marker, enabled))
-
-    res = resolution.select(
-        "seq", F.col("reason").alias("_miss"), F.col("userid").alias("_uid"), F.col("criteriaid").alias("_cid")
-    )
-    dec = decisions.select("seq", "result")
-    o = parsed.select("seq", "record_id", "valid", "is_object", "missing").join(res, "seq", "left").join(dec, "seq", "left")
-    outcome = (
-        F.when(~F.col("valid"), F.lit("invalid"))
-        .when(F.col("_miss").isNotNull(), F.lit("rejected"))
-        .when(F.col("result").isNull(), F.lit("superseded"))
-        .otherwise(F.col("result"))
-    )
-    outcomes = o.withColumn("outcome", outcome).select(
-        "seq",
-        "record_id",
-        "outcome",
-        F.when(F.col("outcome") == "invalid",
-               F.when(~F.col("is_object"), F.lit("not an object")).otherwise(F.try_element_at("missing", F.lit(1))))
-        .when(F.col("_miss").isNotNull(), F.col("_miss"))
-        .when(F.col("outcome") == "rejected", F.lit("rpl disabled"))
-        .alias("reason"),
-        F.col("_uid").alias("userid"),
-        F.col("_cid").alias("criteriaid"),
-        F.col("outcome").isin("rejected", "invalid").alias("alert"),
-    )
-    return RplSync(
-        parsed=parsed,
-        resolution=resolution.select("seq", "courseid", "userid", "quiz", "criteriaid", "reason"),
-        decisions=decisions,
-        outcomes=outcomes,
-        module_changes=module_changes(decisions, now),
-        criterion_changes=criterion_changes(decisions, now, marker),
-        events=rpl_events(decisions, now),
-        state_snapshot=apply_to_state(state, decisions, now, marker),
-    )
+    """One batch of the prior-learning sync against the current learner state."""
+    return RplSync(feed, courses, quizzes, users, state, now, marker, enabled, stage)
