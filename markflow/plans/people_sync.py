@@ -602,14 +602,22 @@ class PeopleSync:
     def profile_changes(self) -> DataFrame:
         return profile_field_changes(self.people, self.profile)
 
+    @cached_property
+    def users_after(self) -> DataFrame:
+        """The user table supervisors are resolved against: the snapshot
+        with this batch's creates and updates applied, as a record-by-record
+        sync would see it. A caller that has written the snapshot sets this
+        to the written table."""
+        return self.users_snapshot
+
     @cached_property
     def supervisor_picks(self) -> DataFrame:
         every_record = synced_people(self.matched, self.creates, self.validation, per_user=False)
-        return pick_supervisor(every_record, self.users)
+        return pick_supervisor(every_record, self.users_after)
 
     @cached_property
     def slot_writes(self) -> DataFrame:
-        return supervisor_slot_writes(self.supervisor_picks, self.profile, self.users)
+        return supervisor_slot_writes(self.supervisor_picks, self.profile, self.users_after)
 
     @cached_property
     def verifier_grants(self) -> DataFrame:

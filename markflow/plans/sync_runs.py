@@ -77,6 +77,7 @@ def run_people_sync(
     r = ps.people_sync(feed, users, profile, roles, now, cfg, stage=run.stage)
     run.write("quarantine", r.parsed.where(~F.col("valid")))
     new_users = run.write("users", r.users_snapshot)
+    r.users_after = new_users
     run.write("id_map_changes", r.id_map)
     profile_changes = run.write("profile_field_changes", r.profile_changes)
     slot_writes = run.write("supervisor_slot_writes", r.slot_writes)
