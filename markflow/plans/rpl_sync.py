@@ -84,7 +84,7 @@ def resolve_activities(
     reason = (
         F.when(F.col("courseid").isNull(), F.lit("course not found"))
         .when(F.col("userid").isNull(), F.lit("user not found"))
-        .when(F.col("_nparts") != 2, F.lit("bad type"))
+        .when(F.coalesce(F.col("_nparts") != 2, F.lit(True)), F.lit("bad type"))
         .when(F.coalesce(F.col("module") != "quiz", F.lit(True)), F.lit("module not found"))
         .when(F.col("quiz").isNull(), F.lit("activity not found"))
         .when(F.col("_has_criterion").isNull(), F.lit("criterion not found"))
