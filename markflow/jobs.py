@@ -175,9 +175,18 @@ def category_tree_courses(spark: SparkSession, location: str, root: int = 3) ->
 # Feed parsing and the people sync, step by step --------------------------------------
 # Each step returns the plan of that step over the whole feed, as the full
 # sync computes it; nothing is written.
-def _people(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW):
+def _staging(spark: SparkSession, job: str):
+    """Where a step job writes the sync's shared intermediate tables, so the
+    step reads them once instead of recomputing them per use."""
+    return sync_runs.RunFolder(spark, f"{work_dir(spark)}/{job}", "run", _run_id()).stage
+
+
+def _people(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW, staged: bool = True):
     t = _t(spark, location)
-    return people_sync_plan.people_sync(t.people_feed, t.lms_users, t.profile_data, t.role_holders, now)
+    stage = _staging(spark, "people_steps") if staged else people_sync_plan._identity_stage
+    return people_sync_plan.people_sync(
+        t.people_feed, t.lms_users, t.profile_data, t.role_holders, now, stage=stage
+    )
 
 
 def people_feed_parse(spark: SparkSession, location: str) -> DataFrame:
@@ -193,13 +202,13 @@ def feed_changed_since(spark: SparkSession, location: str, last_sync: int = conf
 
 
 def people_normalise(spark: SparkSession, location: str) -> DataFrame:
-    return _people(spark, location).normalised.select(
+    return _people(spark, location, staged=False).normalised.select(
         "seq", "person_id", "username", "email", "firstname", "lastname", "auth", "suspended", "status_warning"
     )
 
 
 def people_match(spark: SparkSession, location: str) -> DataFrame:
-    return _people(spark, location).matches.select("seq", "person_id", "userid", "tier")
+    return _people(spark, location, staged=False).matches.select("seq", "person_id", "userid", "tier")
 
 
 def new_person_validation(spark: SparkSession, location: str) -> DataFrame:
@@ -247,7 +256,7 @@ def single_slot_writes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def principal_name_alignment(spark: SparkSession, location: str) -> DataFrame:
-    return _people(spark, location).principal_names
+    return _people(spark, location, staged=False).principal_names
 
 
 # Whole syncs, writing their tables ---------------------------------------------------
@@ -283,13 +292,16 @@ def position_grants(spark: SparkSession, location: str) -> DataFrame:
     return supervisor_sync_plan.position_grants(ops, t.lms_users)
 
 
-def _rpl(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW):
+def _rpl(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW, staged: bool = True):
     t = _t(spark, location)
-    return rpl_sync_plan.rpl_sync(t.activity_feed, t.courses, t.quizzes, t.lms_users, t.quiz_state, now)
+    stage = _staging(spark, "rpl_steps") if staged else (lambda name, df: df)
+    return rpl_sync_plan.rpl_sync(
+        t.activity_feed, t.courses, t.quizzes, t.lms_users, t.quiz_state, now, stage=stage
+    )
 
 
 def activity_resolution(spark: SparkSession, location: str) -> DataFrame:
-    return _rpl(spark, location).resolution
+    return _rpl(spark, location, staged=False).resolution
 
 
 def rpl_decisions(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW) -> DataFrame:
@@ -317,7 +329,9 @@ def rpl_sync(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW)
 
 def change_events(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW) -> DataFrame:
     """Events of both syncs' real changes, appended to the event table."""
-    events = _people(spark, location, now).events.unionByName(_rpl(spark, location, now).events)
+    events = _people(spark, location, now, staged=False).events.unionByName(
+        _rpl(spark, location, now, staged=False).events
+    )
     run = sync_runs.RunFolder(spark, f"{work_dir(spark)}/change_events", "run", _run_id())
     return run.write("events", events.dropDuplicates(["event", "userid", "objectid"]))
 
@@ -325,8 +339,8 @@ def change_events(spark: SparkSession, location: str, now: int = config.DEFAULT_
 def sync_outcome_summary(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW) -> DataFrame:
     t = _t(spark, location)
     return sync_runs.outcome_summary(
-        _people(spark, location, now).outcomes,
-        _rpl(spark, location, now).outcomes,
+        _people(spark, location, now, staged=False).outcomes,
+        _rpl(spark, location, now, staged=False).outcomes,
         t.people_feed,
         t.activity_feed,
     )
