@@ -156,8 +156,8 @@ def queue_action_links(spark: SparkSession, location: str) -> DataFrame:
 
 # Building blocks ------------------------------------------------------------------
 def attempt_facts(spark: SparkSession, location: str) -> DataFrame:
-    """The attempt fact table, persisted for reuse by later reports."""
-    return facts.attempt_facts(_t(spark, location)).persist()
+    """The attempt fact table the queue reports are built on."""
+    return facts.attempt_facts(_t(spark, location))
 
 
 def learner_attributes(spark: SparkSession, location: str) -> DataFrame:

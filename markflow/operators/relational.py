@@ -26,6 +26,26 @@ def one_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column]) ->
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """The row with the highest ``order_col`` per key (``order_col`` unique
+    within a key), as an aggregate: each task reduces its rows of a key to
+    one before the shuffle, so a key holding a large share of the rows never
+    lands whole in one task."""
+    others = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order_col)).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+    """The row with the lowest ``order_cols`` (compared in order, ascending;
+    together unique within a key) per key, as an aggregate that reduces each
+    key to one row per task before the shuffle."""
+    others = [c for c in df.columns if c not in keys]
+    order = F.struct(*[F.col(c) for c in order_cols])
+    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
+
+
 def count_by_day(df: DataFrame, time_col: str, by: Sequence[str] = (), name: str = "n") -> DataFrame:
     """Rows per UTC calendar day (and ``by`` columns). Empty days have no row.
     Partial counts are taken before the shuffle."""

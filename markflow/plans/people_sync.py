@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from markflow import config
 from markflow.functions.columns import local_part
-from markflow.operators.relational import one_per_key
+from markflow.operators.relational import first_per_key, latest_per_key, one_per_key
 from markflow.sources.feeds import parse_people
 
 TEXT_FIELDS = ("person_id", "username", "firstname", "lastname", "email", "organisation")
@@ -95,7 +95,7 @@ def normalise_people(parsed: DataFrame) -> DataFrame:
 
 def latest_per_person(normalised: DataFrame) -> DataFrame:
     """The last record (highest seq) of each person id."""
-    return one_per_key(normalised, ["person_id"], [F.col("seq").desc()])
+    return latest_per_key(normalised, ["person_id"], "seq")
 
 
 # 3. Match ----------------------------------------------------------------------
@@ -235,7 +235,7 @@ def diff_users(matched: DataFrame, users: DataFrame, cfg: PeopleConfig = PeopleC
     differ from the feed, in a fixed order. Null equals empty text; the
     modified time is ignored. ``rejected`` marks an over-long new value, in
     which case nothing is written."""
-    per_user = one_per_key(matched, ["userid"], [F.col("seq").desc()])
+    per_user = latest_per_key(matched, ["userid"], "seq")
     u = users.select(F.col("id").alias("userid"), *[F.col(c).alias(f"u_{c}") for c, _ in COMPARED])
     rows = per_user.join(u, "userid", "inner")
     changed = F.array_compact(
@@ -332,7 +332,7 @@ def synced_people(
     created: matched records (the highest seq per user unless ``per_user``
     is false) and new users."""
     if per_user:
-        matched = one_per_key(matched, ["userid"], [F.col("seq").desc()])
+        matched = latest_per_key(matched, ["userid"], "seq")
     m = matched.select(
         "seq", "person_id", "userid", "username", "email", "assessorgroup",
         "trainingsupervisorid", "agents", F.lit(False).alias("created"),
@@ -451,7 +451,7 @@ def supervisor_slot_writes(picks: DataFrame, profile: DataFrame, users: DataFram
     writes = writes.join(current, ["userid", "fieldid"], "left").where(
         (F.col("rank") < 2) | F.col("current").isNotNull()
     )
-    chosen = one_per_key(writes, ["userid", "fieldid"], [F.col("rank").asc(), F.col("seq").asc()])
+    chosen = first_per_key(writes, ["userid", "fieldid"], ["rank", "seq"])
     return chosen.where(
         F.col("current").isNull() | (F.col("current") != F.col("data"))
     ).select("userid", F.col("fieldid").cast("int").alias("fieldid"), "data")
@@ -510,7 +510,7 @@ def align_principal_names(normalised: DataFrame, users: DataFrame) -> DataFrame:
         ~F.col("u_username").eqNullSafe(F.col("userprincipalname"))
         | ~F.col("u_email").eqNullSafe(F.col("userprincipalname"))
     )
-    best = one_per_key(rows, ["userid"], [F.col("seq").desc()])
+    best = latest_per_key(rows, ["userid"], "seq")
     return best.select(
         "userid",
         F.col("userprincipalname").alias("username"),
@@ -643,7 +643,7 @@ class PeopleSync:
             "seq", F.col("id").alias("person_id"), "valid", "is_object", "missing"
         )
         kept = self.matches.select("seq", F.lit(True).alias("_kept"))
-        winners = one_per_key(matched, ["userid"], [F.col("seq").desc()]).select(
+        winners = latest_per_key(matched, ["userid"], "seq").select(
             "seq", F.col("userid").alias("_matched_user")
         )
         lost_contest = matched.select("seq").join(winners.select("seq"), "seq", "left_anti").withColumn(

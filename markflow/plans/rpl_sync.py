@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markflow import config
-from markflow.operators.relational import assign_new_ids, one_per_key
+from markflow.operators.relational import assign_new_ids, latest_per_key
 from markflow.sources.feeds import parse_activities
 
 
@@ -282,7 +282,7 @@ class RplSync:
     @cached_property
     def decisions(self) -> DataFrame:
         resolved = self.resolved_all.where(F.col("reason").isNull())
-        latest = one_per_key(resolved, ["userid", "criteriaid"], [F.col("seq").desc()])
+        latest = latest_per_key(resolved, ["userid", "criteriaid"], "seq")
         return self.stage("decisions", decide_rpl(latest, self.state, self.now, self.marker, self.enabled))
 
     @cached_property

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markflow import config
-from markflow.operators.relational import assign_new_ids, diff_sets, one_per_key
+from markflow.operators.relational import assign_new_ids, diff_sets, latest_per_key
 from markflow.sources.feeds import parse_people
 
 ROLE_COLUMNS = (
@@ -36,7 +36,7 @@ def _by_external_id(users: DataFrame, name: str) -> DataFrame:
 
 def latest_valid_people(feed: DataFrame) -> DataFrame:
     parsed = parse_people(feed).where(F.col("valid")).dropDuplicates(["seq"])
-    return one_per_key(parsed, ["id"], [F.col("seq").desc()])
+    return latest_per_key(parsed, ["id"], "seq")
 
 
 def reconcile_supervisors(latest: DataFrame, users: DataFrame, roles: DataFrame) -> DataFrame:
