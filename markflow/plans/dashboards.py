@@ -2,8 +2,10 @@
 
 A dashboard used to load every report to count its rows. Here each count is
 an aggregate over the report's plan, so column pruning drops the display
-work, and reports that share the graded-attempt table read it once when the
-caller asks for sharing. Per-viewer counts of all assessors come from one
+work. The reports are planned together, so Spark reuses the exchanges they
+share; a caller counting repeatedly over one site may persist the
+graded-attempt table with ``Tables.share_attempts`` (measured: no gain for a
+single evaluation, so the job does not). Per-viewer counts of all assessors come from one
 pass each (``groupBy(viewer_id)``), not one query per viewer.
 """
 
@@ -61,7 +63,6 @@ def assessor_dashboard_counts(
     same for every viewer; the backlog count is the viewer's own group.
     """
     viewers = list(viewers)
-    t = t.share_attempts()
     first = queues.first_attempt_queue(t, now).where(F.col("viewer_id").isin(viewers))
     resit = queues.resit_queue(t, now).where(F.col("viewer_id").isin(viewers))
     marked = queues.marked_by(t, viewers, now)
