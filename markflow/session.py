@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import SparkSession
 
-_LOCAL_WORK: dict[str, str] = {}
-
 # Settings every job assumes. Times are computed in UTC; adaptive execution
 # re-plans joins from runtime sizes, coalesces small shuffle partitions and
 # splits skewed ones.
@@ -42,35 +37,12 @@ def build_session(
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session zone to UTC; timestamps shown are then UTC wall time."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder that jobs write their snapshots, change tables and
+    stream checkpoints below: ``spark.checkpoint.dir``, or a folder in the
+    session's warehouse where that is unset.
 
-    Jobs write their snapshots, change tables and stream checkpoints below
-    it. It must be on storage every executor can reach.
+    It must be on storage every executor can reach.
     """
-    location = spark.sparkContext.getCheckpointDir()
-    if not location:
-        location = spark.conf.get("spark.checkpoint.dir", None)
-    if not location and spark.sparkContext.master.startswith("local"):
-        # A single-machine session shares its disk with every task, so a
-        # folder of its own stands in for the shared one.
-        app = spark.sparkContext.applicationId
-        if app not in _LOCAL_WORK:
-            _LOCAL_WORK[app] = tempfile.mkdtemp(prefix="markflow-work-")
-        location = _LOCAL_WORK[app]
-    if not location:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder "
-            "(for example an object-store path) before running sync jobs"
-        )
-    return location.rstrip("/")
-
-
-def new_run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder below the work folder for one run of ``job``."""
-    return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+    location = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (location or f"{spark.conf.get('spark.sql.warehouse.dir')}/work").rstrip("/")
