@@ -7,12 +7,13 @@ an arc for every word. Probabilities are interpolated as by Witten and Bell, so
 they sum to one in every state:
 
     p(w)     = (c(w) + 1) / (N + V + 1)
-    p(k | h) = (c(h k) + T(h) p(k)) / (c(h) + T(h))
+    p(k | h) = (c'(h k) + (T(h) + S(h)) p(k)) / (c(h) + T(h))
     p(w | h) = p(k | h) p(w) / p(k)    for a word w of class k
 
-where ``T(h)`` counts the distinct classes seen after ``h``. The model grows
+where ``T(h)`` counts the distinct classes seen after ``h`` and ``S(h)`` those
+seen once; these have no arc, so ``c'`` is 0 for them. The model grows
 with the corpus and is never held whole: each block of documents fetches the
-arcs that its own words need.
+counts that its own words need and that it can't know by itself.
 """
 
 from __future__ import annotations
@@ -67,7 +68,8 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _count_words(table: pa.Table) -> pa.Table:
     tokens, _, learnt = _tokens(table)
-    words, _, counts = _counted(tokens, learnt)
+    # The rare words' class is asked for by every block; nothing counts as it.
+    words, _, counts = _counted(np.append(tokens, RARE), np.append(learnt, False))
     block = pa.array(np.full(len(words), table[BLOCK][0].as_py(), dtype=np.int32))
     return pa.table({"word": pa.array(words.view(np.int64)), BLOCK: block, "n": pa.array(counts)})
 
@@ -79,9 +81,11 @@ def _count_pairs(docs: pa.Table, frequent: pa.Table) -> pa.Table:
     tokens, at = np.where(known, tokens, RARE), _followers(bounds)
     pairs, first, counts = _counted(hash_runs(tokens, 2)[at - 1], learnt[at])
     block = pa.array(np.full(len(pairs), docs[BLOCK][0].as_py() if len(docs) else 0, dtype=np.int32))
+    states = tokens[at - 1][first]
+    order = np.argsort(states)  # rows of one state together take less room
     return pa.table({
-        "pair": pa.array(pairs.view(np.int64)), "state": pa.array(tokens[at - 1][first].view(np.int64)),
-        BLOCK: block, "n": pa.array(counts),
+        "pair": pa.array(pairs[order].view(np.int64)), "state": pa.array(states[order].view(np.int64)),
+        BLOCK: block, "n": pa.array(counts[order]),
     })
 
 
@@ -113,34 +117,42 @@ class Automaton:
 
 
 def _score_block(docs: pa.Table, model: pa.Table) -> pa.Table:
-    tokens, bounds, _ = _tokens(docs)
+    tokens, bounds, learnt = _tokens(docs)
     words, place = np.unique(tokens, return_inverse=True)
+    count_of = np.bincount(place, weights=learnt, minlength=len(words)).astype(np.int64)
     key = _column(model, "key", np.uint64)
-    is_word = model["is_word"].to_numpy()
-    count, after, kinds, size = (_column(model, c, np.int64) for c in ("count", "after", "kinds", "size"))
+    count, seen, kept, size, rare = (_column(model, c, np.int64) for c in ("count", "seen", "kept", "size", "rare"))
 
-    own = np.flatnonzero(is_word)[np.argsort(key[is_word])]
-    count_of, total = count[own], size[own[0]]
-    root = np.log10((count_of + 1) / total)
+    own = np.flatnonzero(size > 0)
+    other, own = own[key[own] == RARE][0], own[key[own] != RARE]
+    number = np.searchsorted(words, key[own])
+    count_of[number] = count[own]
+    root = np.log10((count_of + 1) / size[other])
     frequent = count_of >= STATE_COUNT
-    rare = np.log10(after[own[0]] / total)
+    rare = np.log10(rare[other] / size[other])
     of_class = np.append(np.where(frequent, root, rare), rare)
     state = np.where(frequent, np.arange(1, len(words) + 1), len(words) + 1)
 
-    pair = np.flatnonzero(~is_word)
+    # Of what was seen after a state, its arcs keep a part; the rest is for the root.
+    left_over = np.ones(len(words) + 2)
+    leaving = np.ones(len(words) + 2)
+    states, rows = np.append(number + 1, len(words) + 1), np.append(own, other)
+    states, rows = states[seen[rows] > 0], rows[seen[rows] > 0]
+    leaving[states] = seen[rows]
+    left_over[states] = (seen[rows] - kept[rows]) / seen[rows]
+
+    pair = np.flatnonzero(size == 0)
     pair = pair[np.argsort(key[pair])]
     at, classes = _followers(bounds), np.where(frequent[place], tokens, RARE)
-    hashes, first = np.unique(hash_runs(classes, 2)[at - 1], return_index=True)
+    hashes, first, counts = _counted(hash_runs(classes, 2)[at - 1], learnt[at])
     spot, there = _lookup(key[pair], hashes)
-    first, spot = at[first[there]], pair[spot[there]]
+    counts[there] = count[pair[spot[there]]]
+    first, counts = at[first[counts > 1]], counts[counts > 1]
     left, right = state[place[first - 1]], state[place[first]]
-    seen, leaving = count[spot] > 0, (after[spot] + kinds[spot]).astype(float)
-    failure = np.zeros(len(words) + 2)
-    failure[left] = np.log10(kinds[spot] / leaving)
-    weights = np.log10((count[spot] + kinds[spot] * 10.0 ** of_class[right - 1]) / leaving)
-    arcs = dict(zip((left * len(failure) + right)[seen].tolist(), weights[seen].tolist()))
+    weights = np.log10(counts / leaving[left] + left_over[left] * 10.0 ** of_class[right - 1])
+    arcs = dict(zip((left * len(left_over) + right).tolist(), weights.tolist()))
 
-    automaton = Automaton(root, state, np.where(frequent, 0.0, root - rare), failure, arcs)
+    automaton = Automaton(root, state, np.where(frequent, 0.0, root - rare), np.log10(left_over), arcs)
     numbers, edges = place.tolist(), bounds.tolist()
     known = np.concatenate([[0], np.cumsum(count_of[place] > 0)])
     base = np.add.reduceat(root[place], bounds[:-1])
@@ -169,7 +181,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         return F.row_number().over(Window.partitionBy(key).orderBy(BLOCK)) == 1
 
     words = texts.groupBy(BLOCK).applyInArrow(_count_words, f"word long, {BLOCK} int, n long").select(
-        "word", BLOCK, F.sum("n").over(Window.partitionBy("word")).alias("count"), first_of("word").alias("first")
+        "word", BLOCK, "n", F.sum("n").over(Window.partitionBy("word")).alias("count"), first_of("word").alias("first")
     )
     size = words.where("first").agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("train_tokens"), F.count_if(F.col("count") > 0).alias("distinct_words"),
@@ -178,19 +190,23 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     frequent = words.where(F.col("count") >= STATE_COUNT).select("word", BLOCK)
     pairs = texts.groupBy(BLOCK).cogroup(frequent.groupBy(BLOCK)).applyInArrow(
         _count_pairs, f"pair long, state long, {BLOCK} int, n long"
-    ).select("pair", "state", BLOCK, F.sum("n").over(Window.partitionBy("pair")).alias("count"), first_of("pair").alias("first"))
-    states = pairs.where("first and count > 0").groupBy("state").agg(F.sum("count").alias("after"), F.count("*").alias("kinds"))
-
+    ).select("pair", "state", BLOCK, "n", F.sum("n").over(Window.partitionBy("pair")).alias("count"), first_of("pair").alias("first"))
+    arcs = F.col("count") > 1
+    states = pairs.where("first and count > 0").groupBy("state").agg(
+        (F.sum("count") + F.count("*")).alias("seen"), F.coalesce(F.sum(F.when(arcs, F.col("count"))), F.lit(0)).alias("kept")
+    )
     none = F.lit(0).cast("long")
-    model = (
-        words.join(F.broadcast(size)).select(
-            F.lit(True).alias("is_word"), F.col("word").alias("key"), BLOCK, "count",
-            (F.col("size") - F.col("frequent")).alias("after"), none.alias("kinds"), "size",
-        )
-        .unionByName(pairs.join(states, "state").select(
-            F.lit(False).alias("is_word"), F.col("pair").alias("key"), BLOCK, "count", "after", "kinds", none.alias("size"),
-        ))
+    word_rows = words.join(states, F.col("word") == F.col("state"), "left").where(
+        (F.col("count") != F.col("n")) | F.col("seen").isNotNull() | (F.col("word") == int(RARE))
+    ).join(F.broadcast(size)).select(
+        F.col("word").alias("key"), BLOCK, "count", F.coalesce("seen", none).alias("seen"), F.coalesce("kept", none).alias("kept"),
+        "size", (F.col("size") - F.col("frequent")).alias("rare"),
+    )
+    # Naming the state lets both uses of the pairs share one shuffle.
+    arc_rows = pairs.where(arcs & (F.col("count") != F.col("n")) & F.col("state").isNotNull()).select(
+        F.col("pair").alias("key"), BLOCK, "count", *[none.alias(c) for c in ("seen", "kept", "size", "rare")]
     )
+    model = word_rows.unionByName(arc_rows)
     return texts.groupBy(BLOCK).cogroup(model.groupBy(BLOCK)).applyInArrow(_score_block, _SCORES).join(
         F.broadcast(size.select("train_tokens"))
     )

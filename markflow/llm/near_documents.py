@@ -8,8 +8,8 @@ under each of its chunks with each choice of ``ERRORS`` symbols left out, so
 such a pair always meets. Pairs that meet are confirmed on their full sets.
 
 Only groups are asked for, so pairs inside a group already found are not
-tested: first every bucket links its members to one of them, and then only
-pairs that are still in different groups are compared.
+tested: each bucket first links its members to one of them, in turns, until few
+pairs are left that are in different groups; then all of those are compared.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ CHUNKS, CHUNK, ERRORS = 10, 5, 1
 #: Pairs that differ in more symbols are dropped before their sets are read. A
 #: pair of similarity 0.8 differs in 10 of 50, in over 25 about once in a million.
 FARTHEST = 25
+#: All open pairs are compared once there are at most this many per bucket entry.
+PAIRS_PER_ROW = 2
+#: Turns that pair each bucket with one member; what is left is compared in full.
+TURNS = 4
 
 _U = np.uint64
 _SEEDS = mix(np.arange(1, CHUNKS * CHUNK + 1, dtype=_U)) | _U(1)
@@ -97,17 +101,20 @@ def _bucket_keys(signature: Column) -> Column:
     return F.array(*keys)
 
 
+def _differing(a: str, b: str) -> Column:
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x != y), lambda d: d))
+
+
 def _confirmed(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The distinct ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
 
     def side(table: DataFrame, name: str, column: str) -> DataFrame:
         return table.select(F.col("id").alias(name), F.col(column).alias(f"{column}_{name}"))
 
-    differing = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x != y), lambda d: d))
     close = (
         pairs.distinct()
         .join(side(signatures, "a", "signature"), "a").join(side(signatures, "b", "signature"), "b")
-        .where(differing <= FARTHEST).select("a", "b")
+        .where(_differing("signature_a", "signature_b") <= FARTHEST).select("a", "b")
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,6 +135,40 @@ def _confirmed(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, words:
     )
 
 
+def _candidates(shared: DataFrame, digest: DataFrame, groups: DataFrame | None, turn: int) -> tuple[DataFrame, bool]:
+    """Pairs to confirm next, of documents that meet in a bucket and are still
+    in different groups, and whether these are all such pairs.
+
+    While there are many, each bucket only pairs its members with one of them.
+    Who that is changes with every turn and agrees between buckets, so a large
+    group soon hangs together and few pairs remain.
+    """
+    component = F.col("id") if groups is None else F.coalesce("component_id", "id")
+    labelled = (shared if groups is None else shared.join(groups, "id", "left")).select("key", "id", component.alias("component"))
+    leader = F.max(F.struct(F.xxhash64("id", F.lit(turn)).alias("rank"), F.col("id").alias("leader"), F.col("component").alias("its")))
+    buckets = (
+        labelled.groupBy("key", "component").agg(F.count("*").alias("n"), leader.alias("top"))
+        .groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside"), F.max("top").alias("top"))
+        .where("n * n > inside").select("key", "n", ((F.col("n") * F.col("n") - F.col("inside")) / 2).alias("pairs"), "top.leader", "top.its")
+    )
+    members = cut_lineage(labelled.join(buckets, "key"))
+    rows, pairs = members.agg(F.count("*"), F.coalesce(F.sum(F.col("pairs") / F.col("n")), F.lit(0.0))).first()
+    if pairs > PAIRS_PER_ROW * rows and turn < TURNS:
+        star = members.where("component != its")
+        return star.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")), False
+    keys = digest.select("id", "signature", _bucket_keys(F.col("signature")).alias("keys"))
+    signed = members.select("key", "id", "component").join(keys, "id")
+    x, y = signed.alias("x"), signed.alias("y")
+    first_common = F.array_position(F.zip_with("x.keys", "y.keys", lambda p, q: p == q), F.lit(True)).cast("int")
+    across = x.join(
+        y,
+        F.expr("x.key = y.key and x.id < y.id and x.component != y.component")
+        & (_differing("x.signature", "y.signature") <= FARTHEST)
+        & (F.get("x.keys", first_common - 1) == F.col("x.key")),  # a pair counts in one bucket only
+    )
+    return across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), True
+
+
 def group_near_documents(
     docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
@@ -143,8 +184,8 @@ def group_near_documents(
     sets = all_docs.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
     distinct = cut_lineage(sets.agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")))
     keyed = distinct.select("id", F.explode(_bucket_keys(F.col("signature"))).alias("key"))
-    leaders = keyed.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    shared = cut_lineage(keyed.join(leaders, "key").select("key", "id", "leader"))
+    company = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    shared = cut_lineage(keyed.join(company, "key").select("key", "id"))
 
     members = shared.select("id").distinct()
     digest = distinct.select("id", "signature").join(members, "id")
@@ -152,23 +193,17 @@ def group_near_documents(
         docs.select(F.col("doc_id").cast("long").alias("id"), "text")
         .join(members, "id").groupBy("id").agg(F.min("text").alias("text"))
     )
-    same_id = distinct.join(all_docs.select("doc_id", "set_a", "set_b"), ["set_a", "set_b"]).where("doc_id > id")
-    links = cut_lineage(
-        _confirmed(shared.where("id > leader").select(F.col("leader").alias("a"), F.col("id").alias("b")), digest, texts, words, percent)
-    )
-    groups = connected_components(links)
-
-    labelled = shared.join(groups, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("component"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_buckets = labelled.join(mixed.select("key"), "key")
-    x, y = open_buckets.alias("x"), open_buckets.alias("y")
-    across = x.join(y, F.expr("x.key = y.key and x.id < y.id and x.component != y.component")).select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b")
-    )
-    more = _confirmed(across, digest, texts, words, percent)
-    copies = same_id.select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
+    groups, turn, exhausted = None, 0, False
+    while not exhausted:
+        pairs, exhausted = _candidates(shared, digest, groups, turn)
+        links = cut_lineage(_confirmed(pairs, digest, texts, words, percent))
+        links = links if groups is None else links.unionByName(groups.select(F.col("component_id").alias("a"), F.col("id").alias("b")))
+        groups, turn = connected_components(links), turn + 1
+
+    copies = distinct.join(all_docs.select("doc_id", "set_a", "set_b"), ["set_a", "set_b"]).where("doc_id > id")
     final = connected_components(
-        groups.select(F.col("component_id").alias("a"), F.col("id").alias("b")).unionByName(more).unionByName(copies)
+        groups.select(F.col("component_id").alias("a"), F.col("id").alias("b"))
+        .unionByName(copies.select(F.col("id").alias("a"), F.col("doc_id").alias("b")))
     )
     return all_docs.join(final.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
