@@ -116,7 +116,7 @@ class Automaton:
         return total
 
 
-def _score_block(docs: pa.Table, model: pa.Table) -> pa.Table:
+def _score_block(docs: pa.Table, model: pa.Table, state_count: int) -> pa.Table:
     tokens, bounds, learnt = _tokens(docs)
     words, place = np.unique(tokens, return_inverse=True)
     count_of = np.bincount(place, weights=learnt, minlength=len(words)).astype(np.int64)
@@ -128,7 +128,7 @@ def _score_block(docs: pa.Table, model: pa.Table) -> pa.Table:
     number = np.searchsorted(words, key[own])
     count_of[number] = count[own]
     root = np.log10((count_of + 1) / size[other])
-    frequent = count_of >= STATE_COUNT
+    frequent = count_of >= state_count
     rare = np.log10(rare[other] / size[other])
     of_class = np.append(np.where(frequent, root, rare), rare)
     state = np.where(frequent, np.arange(1, len(words) + 1), len(words) + 1)
@@ -163,7 +163,7 @@ def _score_block(docs: pa.Table, model: pa.Table) -> pa.Table:
     })
 
 
-def score_documents(docs: DataFrame, training: Column) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, state_count: int = STATE_COUNT) -> DataFrame:
     """The log10 probability of every document under a model of the documents
     for which ``training`` holds.
 
@@ -185,9 +185,9 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     )
     size = words.where("first").agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("train_tokens"), F.count_if(F.col("count") > 0).alias("distinct_words"),
-        F.coalesce(F.sum(F.when(F.col("count") >= STATE_COUNT, F.col("count") + 1)), F.lit(0)).alias("frequent"),
+        F.coalesce(F.sum(F.when(F.col("count") >= state_count, F.col("count") + 1)), F.lit(0)).alias("frequent"),
     ).withColumn("size", F.expr("train_tokens + distinct_words + 1"))
-    frequent = words.where(F.col("count") >= STATE_COUNT).select("word", BLOCK)
+    frequent = words.where(F.col("count") >= state_count).select("word", BLOCK)
     pairs = texts.groupBy(BLOCK).cogroup(frequent.groupBy(BLOCK)).applyInArrow(
         _count_pairs, f"pair long, state long, {BLOCK} int, n long"
     ).select("pair", "state", BLOCK, "n", F.sum("n").over(Window.partitionBy("pair")).alias("count"), first_of("pair").alias("first"))
@@ -207,6 +207,8 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         F.col("pair").alias("key"), BLOCK, "count", *[none.alias(c) for c in ("seen", "kept", "size", "rare")]
     )
     model = word_rows.unionByName(arc_rows)
-    return texts.groupBy(BLOCK).cogroup(model.groupBy(BLOCK)).applyInArrow(_score_block, _SCORES).join(
+    return texts.groupBy(BLOCK).cogroup(model.groupBy(BLOCK)).applyInArrow(
+        lambda table, counts: _score_block(table, counts, state_count), _SCORES
+    ).join(
         F.broadcast(size.select("train_tokens"))
     )

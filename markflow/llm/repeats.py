@@ -162,13 +162,14 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, keep_layout: boo
         left = np.diff(counts[bounds])
         at = np.flatnonzero(kept)
         ends = np.append(words.starts[1:], len(data))[at] if keep_layout else words.ends[at]
-        spans = list(zip(words.starts[at].tolist(), ends.tolist()))
+        starts = words.starts[at]
         glue = b"" if keep_layout else b" "
         for k, (a, b) in enumerate(zip(counts[bounds[:-1]].tolist(), counts[bounds[1:]].tolist())):
             if keep_layout and b - a == bounds[k + 1] - bounds[k]:
                 out.append(docs["text"][k].as_py())
             else:
-                text = glue.join([data[i:j] for i, j in spans[a:b]]).decode("utf-8", "surrogatepass")
+                spans = zip(starts[a:b].tolist(), ends[a:b].tolist())
+                text = glue.join([data[i:j] for i, j in spans]).decode("utf-8", "surrogatepass")
                 out.append(text.rstrip() if keep_layout else text)
         docs = docs.drop_columns([BLOCK]).set_column(docs.column_names.index("text"), "text", pa.array(out, pa.string()))
         total = np.diff(bounds)
