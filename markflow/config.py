@@ -183,21 +183,20 @@ class Templates:
     """
 
     sender_cc: str = "elearning@example.org"
-    subject: str = "eLearning - {course} - {quiz}"
+    subject: str = "Result for {quiz} ({course})"
     bodies: dict[str, str] = field(
         default_factory=lambda: {
             "pass": (
-                "Hello {firstname}\n\nI have marked your written assessment for "
-                "{course}. You have passed.\n\nMarked attempt: {review_url}"
+                "Dear {firstname}\n\nWell done: {quiz} is complete and counts "
+                "towards {course}. See the comments here: {review_url}"
             ),
             "fail": (
-                "Hello {firstname}\n\nI have marked your written assessment for "
-                "{course}. Some answers need more detail; please start a new "
-                "attempt.\n\nMarked attempt: {review_url}"
+                "Dear {firstname}\n\n{quiz} is not complete yet. Read the comments "
+                "at {review_url}, then open the quiz again and extend the "
+                "answers they name."
             ),
             "unlock": (
-                "Hello {firstname}\n\nYour quiz {quiz} in {course} has been "
-                "unlocked for another attempt."
+                "Dear {firstname}\n\nYou can take {quiz} in {course} once more."
             ),
         }
     )

@@ -137,4 +137,5 @@ def local_part(address: str | Column) -> Column:
 
 def url_param(value: str | Column) -> Column:
     """Percent-encode a URL parameter, with spaces as %20."""
-    return F.replace(F.url_encode(_col(value)), F.lit("+"), F.lit("%20"))
+    coded = F.replace(F.url_encode(_col(value)), F.lit("+"), F.lit("%20"))
+    return F.replace(F.replace(coded, F.lit("*"), F.lit("%2A")), F.lit("%7E"), F.lit("~"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from markflow import config
 from markflow.operators import facts, learners
@@ -156,8 +157,9 @@ def queue_action_links(spark: SparkSession, location: str) -> DataFrame:
 
 # Building blocks ------------------------------------------------------------------
 def attempt_facts(spark: SparkSession, location: str) -> DataFrame:
-    """The attempt fact table the queue reports are built on."""
-    return facts.attempt_facts(_t(spark, location))
+    """The attempt fact table the queue reports are built on, kept for reuse
+    by the session."""
+    return facts.attempt_facts(_t(spark, location)).persist()
 
 
 def learner_attributes(spark: SparkSession, location: str) -> DataFrame:
@@ -174,7 +176,7 @@ def category_tree_courses(spark: SparkSession, location: str, root: int = 3) ->
 
 # Feed parsing and the people sync, step by step --------------------------------------
 # Each step returns the plan of that step over the whole feed, as the full
-# sync computes it; nothing is written.
+# sync computes it. Tables that steps share are written to the work folder.
 def _staging(spark: SparkSession, job: str):
     """Where a step job writes the sync's shared intermediate tables, so the
     step reads them once instead of recomputing them per use."""
@@ -189,12 +191,21 @@ def _people(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW, s
     )
 
 
+def _quarantined(spark: SparkSession, job: str, parsed: DataFrame) -> DataFrame:
+    run = sync_runs.RunFolder(spark, f"{work_dir(spark)}/{job}", "run", _run_id())
+    run.write("quarantine", parsed.where(~F.col("valid")))
+    return parsed
+
+
 def people_feed_parse(spark: SparkSession, location: str) -> DataFrame:
-    return feeds.parse_people(_t(spark, location).people_feed)
+    """Typed person records; those that are not valid are also quarantined."""
+    return _quarantined(spark, "people_feed_parse", feeds.parse_people(_t(spark, location).people_feed))
 
 
 def activity_feed_parse(spark: SparkSession, location: str) -> DataFrame:
-    return feeds.parse_activities(_t(spark, location).activity_feed).drop("received")
+    """Typed activity records; those that are not valid are also quarantined."""
+    parsed = feeds.parse_activities(_t(spark, location).activity_feed)
+    return _quarantined(spark, "activity_feed_parse", parsed).drop("received")
 
 
 def feed_changed_since(spark: SparkSession, location: str, last_sync: int = config.DEFAULT_LAST_SYNC) -> DataFrame:
@@ -327,6 +338,16 @@ def rpl_sync(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW)
     return result.outcomes.select("seq", "record_id", "outcome", "reason", "userid", "criteriaid", "alert")
 
 
+def sync_replay_audit(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW) -> DataFrame:
+    """Replays the people sync over the tables it wrote and flags every record
+    that the replay would still create or update."""
+    t, place = _t(spark, location), f"{work_dir(spark)}/sync_replay_audit/{_run_id()}"
+    first, second = (sync_runs.RunFolder(spark, place, "run", n) for n in ("first", "second"))
+    ran = sync_runs.run_people_sync(t.people_feed, t.lms_users, t.profile_data, t.role_holders, first, now)
+    again = sync_runs.run_people_sync(t.people_feed, ran.users, ran.profile, ran.roles, second, now)
+    return sync_runs.replay_audit(ran.outcomes, again.outcomes)
+
+
 def change_events(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW) -> DataFrame:
     """Events of both syncs' real changes, appended to the event table."""
     events = _people(spark, location, now, staged=False).events.unionByName(

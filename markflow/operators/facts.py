@@ -10,7 +10,7 @@ joins into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markflow import config
@@ -38,31 +38,22 @@ def quiz_catalogue(t) -> DataFrame:
 
 
 def learner_quiz_state(t) -> DataFrame:
-    """One row per (userid, quiz) of the learner's records for that quiz.
-
-    Should a pair carry several rows, the lowest id is used, so that no
-    attempt is counted twice.
-    """
-    s = t.quiz_state
-    w = Window.partitionBy("userid", "quiz").orderBy(F.col("id").asc())
-    return (
-        s.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .select(
-            "userid",
-            "quiz",
-            F.col("id").alias("quiz_state_id"),
-            F.col("grade.id").alias("grade_id"),
-            F.col("grade.finalgrade").alias("finalgrade"),
-            F.col("grade.feedback").alias("feedback"),
-            F.col("grade.timemodified").alias("grade_modified"),
-            F.col("override.id").alias("override_id"),
-            F.col("override.attempts").alias("allowance"),
-            F.col("completion.completionstate").alias("completionstate"),
-            F.col("criterion.rpl").alias("criterion_rpl"),
-            F.col("criterion.id").alias("criterion_id"),
-            F.col("grade").isNotNull().alias("has_grade"),
-        )
+    """The learner's records for each quiz. The table has one row per
+    (userid, quiz), so filters on a record reach the scan."""
+    return t.quiz_state.select(
+        "userid",
+        "quiz",
+        F.col("id").alias("quiz_state_id"),
+        F.col("grade.id").alias("grade_id"),
+        F.col("grade.finalgrade").alias("finalgrade"),
+        F.col("grade.feedback").alias("feedback"),
+        F.col("grade.timemodified").alias("grade_modified"),
+        F.col("override.id").alias("override_id"),
+        F.col("override.attempts").alias("allowance"),
+        F.col("completion.completionstate").alias("completionstate"),
+        F.col("criterion.rpl").alias("criterion_rpl"),
+        F.col("criterion.id").alias("criterion_id"),
+        F.col("grade").isNotNull().alias("has_grade"),
     )
 
 

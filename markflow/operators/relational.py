@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markflow.functions.columns import utc_day
+from markflow.session import new_run_folder
 
 
 def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -46,6 +47,33 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str])
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
+def first_claims(claims: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
+    """The claims granted when each, in ``order`` (unique), takes all its
+    ``keys`` unless an earlier granted claim holds one of them. A claim that
+    is refused holds nothing, so it stands in nobody's way.
+
+    Each round grants every claim that is the first on all its keys and drops
+    those it beats; the number of rounds is the longest chain of rivals. Each
+    round is written to the work folder, so plans stay short.
+    """
+    spark, folder = claims.sparkSession, new_run_folder(claims.sparkSession, "claims")
+    left, granted, turn = claims, None, 0
+    while True:
+        left.write.parquet(f"{folder}/{turn}")
+        left = spark.read.schema(claims.schema).parquet(f"{folder}/{turn}")
+        if left.isEmpty():
+            return left if granted is None else granted
+        best = left
+        for key in keys:
+            first = left.groupBy(key).agg(F.min(order).alias("_first"))
+            best = best.join(first, key).where(F.col(order) == F.col("_first")).drop("_first")
+        best = best.select(*claims.columns)
+        granted = best if granted is None else granted.unionByName(best)
+        for key in keys:
+            left = left.join(best.select(key).distinct(), key, "left_anti")
+        left, turn = left.select(*claims.columns), turn + 1
+
+
 def count_by_day(df: DataFrame, time_col: str, by: Sequence[str] = (), name: str = "n") -> DataFrame:
     """Rows per UTC calendar day (and ``by`` columns). Empty days have no row.
     Partial counts are taken before the shuffle."""

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from markflow import config
 from markflow.functions.columns import local_part
-from markflow.operators.relational import first_per_key, latest_per_key, one_per_key
+from markflow.operators.relational import first_claims, first_per_key, latest_per_key, one_per_key
 from markflow.sources.feeds import parse_people
 
 TEXT_FIELDS = ("person_id", "username", "firstname", "lastname", "email", "organisation")
@@ -169,25 +169,13 @@ def validate_new_people(unmatched: DataFrame, users: DataFrame, cfg: PeopleConfi
         .when(_too_long(cfg), F.lit("too long"))
     )
     checked = rows.withColumn("reason", reason).drop("_in_use")
-    valid = checked.where(F.col("reason").isNull())
-    first_email = valid.groupBy("_email_key").agg(F.min("seq").alias("_first_email"))
-    first_user = valid.groupBy(F.lower("username").alias("_user_key")).agg(
-        F.min("seq").alias("_first_user")
-    )
-    out = (
-        checked.withColumn("_user_key", F.lower("username"))
-        .join(first_email, "_email_key", "left")
-        .join(first_user, "_user_key", "left")
-        .withColumn(
-            "reason",
-            F.when(
-                F.col("reason").isNull()
-                & ((F.col("seq") != F.col("_first_email")) | (F.col("seq") != F.col("_first_user"))),
-                F.lit("email in use"),
-            ).otherwise(F.col("reason")),
-        )
+    claims = checked.where(F.col("reason").isNull()).select("seq", "_email_key", F.lower("username").alias("_user_key"))
+    won = first_claims(claims, "seq", ["_email_key", "_user_key"]).select("seq", F.lit(True).alias("_won"))
+    out = checked.join(won, "seq", "left").withColumn(
+        "reason",
+        F.when(F.col("reason").isNull() & F.col("_won").isNull(), F.lit("email in use")).otherwise(F.col("reason")),
     )
-    return out.drop("_email_key", "_user_key", "_first_email", "_first_user").withColumn(
+    return out.drop("_email_key", "_won").withColumn(
         "valid", F.col("reason").isNull()
     )
 
@@ -261,12 +249,12 @@ def updated_user_rows(diffs: DataFrame, users: DataFrame, now: int) -> DataFrame
     external-id map entry set to the person id."""
     accepted = diffs.where((F.size("changed") > 0) & ~F.col("rejected")).select(
         F.col("userid").alias("id"),
-        F.col("username").alias("n_username"),
-        F.col("firstname").alias("n_firstname"),
-        F.col("lastname").alias("n_lastname"),
+        F.coalesce("username", F.lit("")).alias("n_username"),
+        F.coalesce("firstname", F.lit("")).alias("n_firstname"),
+        F.coalesce("lastname", F.lit("")).alias("n_lastname"),
         F.col("person_id").alias("n_idnumber"),
         F.coalesce("organisation", F.lit("")).alias("n_department"),
-        F.col("email").alias("n_email"),
+        F.coalesce("email", F.lit("")).alias("n_email"),
         F.coalesce("mobile", F.lit("")).alias("n_phone1"),
         F.coalesce("landline", F.lit("")).alias("n_phone2"),
         F.col("suspended").alias("n_suspended"),
@@ -505,13 +493,13 @@ def align_principal_names(normalised: DataFrame, users: DataFrame) -> DataFrame:
         F.col("id").alias("userid"), F.col("username").alias("u_username"),
         F.col("email").alias("u_email"), F.lower("username").alias("_key"),
     )
+    # The newest record of a user decides, also when it asks for no change.
     rows = latest.withColumn("_key", F.lower("userprincipalname")).join(live, "_key")
-    rows = rows.where(
+    best = latest_per_key(rows, ["userid"], "seq")
+    return best.where(
         ~F.col("u_username").eqNullSafe(F.col("userprincipalname"))
         | ~F.col("u_email").eqNullSafe(F.col("userprincipalname"))
-    )
-    best = latest_per_key(rows, ["userid"], "seq")
-    return best.select(
+    ).select(
         "userid",
         F.col("userprincipalname").alias("username"),
         F.col("userprincipalname").alias("email"),

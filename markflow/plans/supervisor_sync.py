@@ -76,7 +76,7 @@ def new_role_snapshot(roles: DataFrame, ops: DataFrame, now: int, supervisor_rol
     sup = roles.where(F.lower("role") == "supervisor").agg(
         F.min("roleid").alias("r"), F.max("id").alias("m")
     ).first()
-    max_id = roles.agg(F.max("id").alias("m")).first()["m"] or 0
+    max_id, max_context = (x or 0 for x in roles.agg(F.max("id"), F.max("contextid")).first())
     roleid = supervisor_roleid if supervisor_roleid is not None else (sup["r"] or 0)
     ctx = roles.where(F.col("contextlevel") == config.CONTEXT_USER).groupBy(
         F.col("instanceid").alias("learner_id")
@@ -89,7 +89,8 @@ def new_role_snapshot(roles: DataFrame, ops: DataFrame, now: int, supervisor_rol
         "id",
         F.lit(roleid).cast("bigint").alias("roleid"),
         F.lit("supervisor").alias("role"),
-        "contextid",
+        # A learner without a context gets a new one of their own.
+        F.coalesce("contextid", F.lit(max_context) + F.col("learner_id")).alias("contextid"),
         F.lit(config.CONTEXT_USER).alias("contextlevel"),
         F.col("learner_id").alias("instanceid"),
         F.col("holder_id").alias("userid"),
@@ -104,9 +105,11 @@ def position_grants(
     users: DataFrame,
     positionid: int = config.SUPERVISOR_POSITION,
     organisationid: int = config.SUPERVISOR_ORGANISATION,
+    granted: DataFrame | None = None,
 ) -> DataFrame:
     """Newly added supervisors without the supervisor position in the
-    configured organisation get it."""
+    configured organisation get it. ``granted`` holds earlier grants that
+    ``users`` does not show yet."""
     holders = ops.where(F.col("op") == "add").select(F.col("holder_id").alias("userid")).distinct()
     has = users.where(
         F.exists(
@@ -114,6 +117,8 @@ def position_grants(
             lambda j: (j["positionid"] == positionid) & (j["organisationid"] == organisationid),
         )
     ).select(F.col("id").alias("userid"))
+    if granted is not None:
+        has = has.unionByName(granted.select("userid"))
     return holders.join(has, "userid", "left_anti").select(
         "userid",
         F.lit(positionid).cast("bigint").alias("positionid"),

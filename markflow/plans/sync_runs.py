@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markflow import config
+from markflow.functions.columns import utc_day
 from markflow.plans import people_sync as ps
 from markflow.plans import rpl_sync as rs
 from markflow.plans import supervisor_sync as ss
@@ -134,17 +135,28 @@ def run_supervisor_sync(
     roles: DataFrame,
     run: RunFolder,
     now: int = config.DEFAULT_NOW,
+    granted: DataFrame | None = None,
 ) -> SupervisorRun:
     """One batch of the supervisor sync, written to ``run``: the add, keep
     and remove labels, the new role-assignment snapshot and the positions
     granted to added supervisors."""
     ops = run.stage("ops", ss.reconcile_supervisors(ss.latest_valid_people(feed), users, roles))
     new_roles = run.write("role_holders", ss.new_role_snapshot(roles, ops, now))
-    positions = run.write("position_grants", ss.position_grants(ops, users))
+    positions = run.write("position_grants", ss.position_grants(ops, users, granted=granted))
     ops = run.write("ops", ops)
     return SupervisorRun(ops, new_roles, positions)
 
 
+def replay_audit(first: DataFrame, second: DataFrame) -> DataFrame:
+    """What a second run of the people sync over the first one's own tables
+    still wants to do. ``drifted`` marks records it would create or update."""
+    again = second.select("seq", F.col("outcome").alias("replay_outcome"))
+    settled = F.col("replay_outcome").isin("unchanged", "superseded", "invalid", "rejected")
+    return first.select("seq", "person_id", "outcome").join(again, "seq", "left").withColumn(
+        "drifted", ~F.coalesce(settled, F.lit(False))
+    )
+
+
 def outcome_summary(people: DataFrame, activities: DataFrame, people_feed: DataFrame, activity_feed: DataFrame) -> DataFrame:
     """Daily counts of outcomes and reasons per feed. The day is the UTC
     date the record was received; counts are partial before the shuffle."""
@@ -153,7 +165,7 @@ def outcome_summary(people: DataFrame, activities: DataFrame, people_feed: DataF
         received = feed.select("seq", "received").dropDuplicates(["seq"])
         return outcomes.select("seq", "outcome", "reason", "alert").join(received, "seq").select(
             F.lit(name).alias("feed"),
-            F.to_date("received").alias("day"),
+            utc_day(F.unix_seconds("received")).alias("day"),
             "outcome",
             "reason",
             "alert",

@@ -10,6 +10,7 @@ as parallel as the scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +35,13 @@ def _missing(present: Column, required: Sequence[str]) -> Column:
     return F.filter(req, lambda k: ~F.array_contains(present, k))
 
 
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
 def iso_time(text: str | Column) -> Column:
     """ISO-8601 text with an offset (or Z) as a timestamp; null if unparseable."""
     c = F.col(text) if isinstance(text, str) else text
-    return c.try_cast("timestamp")
+    return F.when(c.rlike(_ISO_TIME), c).try_cast("timestamp")
 
 
 def parse_people(feed: DataFrame, required: Sequence[str] = config.PEOPLE_REQUIRED) -> DataFrame:
@@ -124,24 +128,25 @@ def parse_activities(feed: DataFrame, required: Sequence[str] = config.ACTIVITY_
     )
 
 
-def changed_since(parsed: DataFrame, last_sync: int) -> DataFrame:
-    """Valid records modified strictly after ``last_sync`` (epoch seconds),
+def changed_since(parsed: DataFrame, last_sync: float | Decimal) -> DataFrame:
+    """Valid records modified strictly after ``last_sync`` (epoch seconds,
+    with their fraction),
     with the next sync mark: the latest kept ``modified``, or ``last_sync``
     when nothing is kept. Unparseable times are left out.
 
     The mark is one scalar from a global aggregate (partial per task), so
     only that number reaches the driver.
     """
+    since = F.timestamp_micros(F.lit(round(last_sync * 1_000_000)))
     kept = parsed.where(
         F.col("valid")
         & F.col("modified_ts").isNotNull()
-        & (F.unix_seconds("modified_ts") > F.lit(last_sync))
+        & (F.col("modified_ts") > since)
     )
-    latest = kept.agg(F.max(F.unix_seconds("modified_ts")).alias("m")).first()["m"]
-    mark = latest if latest is not None else last_sync
+    latest = kept.agg(F.unix_micros(F.max("modified_ts")).alias("m")).first()["m"]
     return kept.select(
         "seq",
         F.col("id").alias("person_id"),
         F.col("modified_ts").alias("modified"),
-        F.timestamp_seconds(F.lit(mark)).alias("next_mark"),
+        F.timestamp_micros(F.lit(latest)).alias("next_mark"),
     )

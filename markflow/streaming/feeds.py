@@ -45,6 +45,19 @@ def _snapshot(spark: SparkSession, root: str, table: str, batch: int | None, bas
     return spark.read.parquet(f"{root}/{table}/batch_id={batch}")
 
 
+def _earlier(spark: SparkSession, root: str, table: str, batch_id: int, committed: int | None) -> DataFrame | None:
+    """What all committed batches before ``batch_id`` wrote to ``table``."""
+    if committed is None:
+        return None
+    return spark.read.parquet(f"{root}/{table}").where(F.col("batch_id") < batch_id)
+
+
+def _unseen(batch: DataFrame, outcomes: DataFrame | None) -> DataFrame:
+    """The batch without records that an earlier one has settled: a feed may
+    deliver a row again in a later file."""
+    return batch if outcomes is None else batch.join(outcomes.select("seq").distinct(), "seq", "left_anti").select(*batch.columns)
+
+
 def _commit(spark: SparkSession, root: str, batch_id: int) -> None:
     spark.range(1).select(F.lit(batch_id).cast("bigint").alias("committed")).write.mode(
         "overwrite"
@@ -108,7 +121,7 @@ def people_sync_stream(
         prev = _previous_batch(s, root, batch_id)
         run = sync_runs.RunFolder(s, root, "batch_id", batch_id)
         sync_runs.run_people_sync(
-            batch,
+            _unseen(batch, _earlier(s, root, "outcomes", batch_id, prev)),
             _snapshot(s, root, "users", prev, users),
             _snapshot(s, root, "profile_data", prev, profile),
             _snapshot(s, root, "role_holders", prev, roles),
@@ -145,7 +158,7 @@ def rpl_sync_stream(
         prev = _previous_batch(s, root, batch_id)
         run = sync_runs.RunFolder(s, root, "batch_id", batch_id)
         sync_runs.run_rpl_sync(
-            batch, courses, quizzes, users, _snapshot(s, root, "quiz_state", prev, state), run, now, marker, enabled
+            _unseen(batch, _earlier(s, root, "outcomes", batch_id, prev)), courses, quizzes, users, _snapshot(s, root, "quiz_state", prev, state), run, now, marker, enabled
         )
         _commit(s, root, batch_id)
 
@@ -173,7 +186,8 @@ def supervisor_sync_stream(
         s = batch.sparkSession
         prev = _previous_batch(s, root, batch_id)
         run = sync_runs.RunFolder(s, root, "batch_id", batch_id)
-        sync_runs.run_supervisor_sync(batch, users, _snapshot(s, root, "role_holders", prev, roles), run, now)
+        granted = _earlier(s, root, "position_grants", batch_id, prev)
+        sync_runs.run_supervisor_sync(batch, users, _snapshot(s, root, "role_holders", prev, roles), run, now, granted)
         _commit(s, root, batch_id)
 
     run_stream(spark, feed_path, f"{root}/_checkpoint", process, files_per_batch=files_per_batch)
