@@ -153,13 +153,13 @@ def _score_block(docs: pa.Table, model: pa.Table, state_count: int) -> pa.Table:
     arcs = dict(zip((left * len(left_over) + right).tolist(), weights.tolist()))
 
     automaton = Automaton(root, state, np.where(frequent, 0.0, root - rare), np.log10(left_over), arcs)
-    numbers, edges = place.tolist(), bounds.tolist()
+    edges = bounds.tolist()
     known = np.concatenate([[0], np.cumsum(count_of[place] > 0)])
     base = np.add.reduceat(root[place], bounds[:-1])
     return pa.table({
         "doc_id": docs["doc_id"].cast(pa.int64()), "training": docs["training"],
         "n_tokens": pa.array(np.diff(bounds).astype(np.int64)), "n_known": pa.array(np.diff(known[bounds]).astype(np.int64)),
-        "base_score": pa.array(base), "score": pa.array([automaton.score(numbers[a:b]) for a, b in zip(edges[:-1], edges[1:])]),
+        "base_score": pa.array(base), "score": pa.array([automaton.score(place[a:b].tolist()) for a, b in zip(edges[:-1], edges[1:])]),
     })
 
 
