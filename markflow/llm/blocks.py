@@ -13,9 +13,9 @@ BLOCK_BYTES = 16 << 20
 BLOCK = "__block"
 
 
-def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``docs`` with a column ``BLOCK``, and the number of blocks. Rows with
-    equal ``doc_id`` share a block."""
+def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+    """``docs`` with a column ``BLOCK``, and the number of blocks, each of
+    about ``block_bytes`` of text. Rows with equal ``doc_id`` share a block."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = int(size) // BLOCK_BYTES + 1
+    blocks = int(size) // block_bytes + 1
     return docs.withColumn(BLOCK, F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")), blocks

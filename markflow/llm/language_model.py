@@ -52,8 +52,11 @@ def _followers(bounds: np.ndarray) -> np.ndarray:
 
 def _counted(keys: np.ndarray, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys, where each first stands, and how often it is learnt."""
-    distinct, first, place = np.unique(keys, return_index=True, return_inverse=True)
-    return distinct, first, np.bincount(place, weights=learnt, minlength=len(distinct)).astype(np.int64)
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(keys) else np.empty(0, np.int64)
+    counts = np.add.reduceat(learnt[order], starts, dtype=np.int64) if len(keys) else starts
+    return ordered[starts], order[starts], counts
 
 
 def _column(table: pa.Table, name: str, kind: type) -> np.ndarray:
@@ -119,6 +122,7 @@ class Automaton:
 def _score_block(docs: pa.Table, model: pa.Table, state_count: int) -> pa.Table:
     tokens, bounds, learnt = _tokens(docs)
     words, place = np.unique(tokens, return_inverse=True)
+    place = place.astype(np.int32)
     count_of = np.bincount(place, weights=learnt, minlength=len(words)).astype(np.int64)
     key = _column(model, "key", np.uint64)
     count, seen, kept, size, rare = (_column(model, c, np.int64) for c in ("count", "seen", "kept", "size", "rare"))
@@ -143,8 +147,12 @@ def _score_block(docs: pa.Table, model: pa.Table, state_count: int) -> pa.Table:
 
     pair = np.flatnonzero(size == 0)
     pair = pair[np.argsort(key[pair])]
-    at, classes = _followers(bounds), np.where(frequent[place], tokens, RARE)
-    hashes, first, counts = _counted(hash_runs(classes, 2)[at - 1], learnt[at])
+    at, classes = _followers(bounds).astype(np.int32), np.where(frequent[place], tokens, RARE)
+    del tokens  # the largest arrays of a block go as soon as they have served
+    pairs = hash_runs(classes, 2)[at - 1]
+    del classes
+    hashes, first, counts = _counted(pairs, learnt[at])
+    del pairs
     spot, there = _lookup(key[pair], hashes)
     counts[there] = count[pair[spot[there]]]
     first, counts = at[first[counts > 1]], counts[counts > 1]

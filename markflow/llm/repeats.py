@@ -28,6 +28,8 @@ from markflow.llm.words import Words, find_words, hash_runs, runs_within
 
 MIN_WORDS = 20
 GRAM = 5
+#: Text in a block: all its words and stretches are in memory at once.
+BLOCK_BYTES = 8 << 20
 #: A key held by more blocks than this is lengthened to the whole window.
 HEAVY_BLOCKS = 64
 
@@ -82,7 +84,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, keep_layout: boo
     ids are ordered by their text, so of equal rows one keeps its words.
     """
     plain = docs.select(*[c for c in docs.columns if c not in ("n_words", "n_removed")])
-    dealt, groups = in_blocks(plain)
+    dealt, groups = in_blocks(plain, BLOCK_BYTES)
     texts = dealt.select(*plain.columns, BLOCK)
 
     def list_keys(table: pa.Table) -> pa.Table:
