@@ -9,7 +9,9 @@ such a pair always meets. Pairs that meet are confirmed on their full sets.
 
 Only groups are asked for, so pairs inside a group already found are not
 tested: each bucket first links its members to one of them, in turns, until few
-pairs are left that are in different groups; then all of those are compared.
+pairs are left that are in different groups; then all of those are compared,
+first by a sketch of their sets, so that texts just below the threshold, of which
+a large group can have many, don't become rows.
 """
 
 from __future__ import annotations
@@ -36,6 +38,11 @@ FARTHEST = 25
 PAIRS_PER_ROW = 2
 #: Turns that pair each bucket with one member; what is left is compared in full.
 TURNS = 4
+#: Shingles in a sketch. Smaller sets are in it whole.
+SKETCH = 256
+#: What a sketch may miss: equal hashes, and for larger sets six standard
+#: deviations of the number of shingles that two samples share.
+HASH_SLACK, SAMPLE_SLACK = 2, 40
 
 _U = np.uint64
 _SEEDS = mix(np.arange(1, CHUNKS * CHUNK + 1, dtype=_U)) | _U(1)
@@ -92,6 +99,29 @@ def profiles(docs: DataFrame, words: int) -> DataFrame:
     )
 
 
+def _sketches(texts: DataFrame, words: int) -> DataFrame:
+    """Per text its set's size and the ``SKETCH`` shingles of the smallest
+    hashes, which are the same sample of any two sets."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            values = batch["text"].tolist()
+            for part in in_parts(values, _PART):
+                sets = shingle_sets(values[part], words)
+                samples = [np.sort(mix(s))[:SKETCH].astype(np.uint32).view(np.int32) for s in sets]
+                yield pd.DataFrame({"id": batch["id"].array[part], "size": [len(s) for s in sets], "sketch": samples})
+
+    return texts.mapInPandas(run, "id long, size long, sketch array<int>")
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether the sketches of rows ``a`` and ``b`` allow for a link."""
+    larger = F.greatest(f"{a}.size", f"{b}.size")
+    slack = F.when(larger > SKETCH, SAMPLE_SLACK).otherwise(HASH_SLACK)
+    common = (F.size(F.array_intersect(f"{a}.sketch", f"{b}.sketch")) + slack) * larger / F.least(larger, F.lit(SKETCH))
+    return (100 + percent) * common >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
 def _bucket_keys(signature: Column) -> Column:
     keys = []
     for chunk in range(CHUNKS):
@@ -135,7 +165,9 @@ def _confirmed(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, words:
     )
 
 
-def _candidates(shared: DataFrame, digest: DataFrame, groups: DataFrame | None, turn: int) -> tuple[DataFrame, bool]:
+def _candidates(
+    shared: DataFrame, digest: DataFrame, texts: DataFrame, groups: DataFrame | None, turn: int, words: int, percent: int
+) -> tuple[DataFrame, bool]:
     """Pairs to confirm next, of documents that meet in a bucket and are still
     in different groups, and whether these are all such pairs.
 
@@ -157,14 +189,16 @@ def _candidates(shared: DataFrame, digest: DataFrame, groups: DataFrame | None,
         star = members.where("component != its")
         return star.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")), False
     keys = digest.select("id", "signature", _bucket_keys(F.col("signature")).alias("keys"))
-    signed = members.select("key", "id", "component").join(keys, "id")
+    sketches = _sketches(texts.join(members.select("id").distinct(), "id", "left_semi"), words)
+    signed = members.select("key", "id", "component").join(keys.join(sketches, "id"), "id")
     x, y = signed.alias("x"), signed.alias("y")
     first_common = F.array_position(F.zip_with("x.keys", "y.keys", lambda p, q: p == q), F.lit(True)).cast("int")
     across = x.join(
         y,
         F.expr("x.key = y.key and x.id < y.id and x.component != y.component")
         & (_differing("x.signature", "y.signature") <= FARTHEST)
-        & (F.get("x.keys", first_common - 1) == F.col("x.key")),  # a pair counts in one bucket only
+        & (F.get("x.keys", first_common - 1) == F.col("x.key"))  # a pair counts in one bucket only
+        & _may_link("x", "y", percent),
     )
     return across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), True
 
@@ -195,7 +229,7 @@ def group_near_documents(
     )
     groups, turn, exhausted = None, 0, False
     while not exhausted:
-        pairs, exhausted = _candidates(shared, digest, groups, turn)
+        pairs, exhausted = _candidates(shared, digest, texts, groups, turn, words, percent)
         links = cut_lineage(_confirmed(pairs, digest, texts, words, percent))
         links = links if groups is None else links.unionByName(groups.select(F.col("component_id").alias("a"), F.col("id").alias("b")))
         groups, turn = connected_components(links), turn + 1
