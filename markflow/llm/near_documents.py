@@ -24,8 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markflow.llm.components import connected_components
-from markflow.llm.storage import cut_lineage
+from markflow.operators.components import connected_components
+from markflow.sources.storage import cut_lineage
 from markflow.llm.words import find_words, hash_runs, in_parts, mix
 
 SHINGLE_WORDS = 5

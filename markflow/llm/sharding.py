@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from markflow.llm.storage import cut_lineage
+from markflow.sources.storage import cut_lineage
 
 
 def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
