@@ -392,3 +392,19 @@ def supervisor_sync_stream(spark: SparkSession, location: str, now: int = config
     return stream_feeds.supervisor_sync_stream(
         spark, f"{location}/people_feed.parquet", t.lms_users, t.role_holders, root, now
     )
+
+
+def marking_turnaround(spark: SparkSession, location: str) -> DataFrame:
+    return activity.marking_turnaround(_t(spark, location))
+
+
+def assessor_errors_by_group(spark: SparkSession, location: str) -> DataFrame:
+    return audits.assessor_errors_by_group(_t(spark, location))
+
+
+def goal_removals(spark: SparkSession, location: str) -> DataFrame:
+    return audits.goal_removals(_t(spark, location))
+
+
+def duplicate_accounts(spark: SparkSession, location: str) -> DataFrame:
+    return audits.duplicate_accounts(_t(spark, location))

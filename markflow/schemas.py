@@ -188,6 +188,14 @@ RAW_FEED = _struct(
     ("body", StringType()),
 )
 
+COURSE_COMPLETIONS = _struct(
+    ("id", LongType()),
+    ("userid", LongType()),
+    ("course", LongType()),
+    ("status", IntegerType()),
+    ("timecompleted", LongType()),
+)
+
 TABLES: dict[str, StructType] = {
     "courses": COURSES,
     "quizzes": QUIZZES,
@@ -199,6 +207,7 @@ TABLES: dict[str, StructType] = {
     "grade_history": GRADE_HISTORY,
     "role_holders": ROLE_HOLDERS,
     "activity_log": ACTIVITY_LOG,
+    "course_completions": COURSE_COMPLETIONS,
     "people_feed": RAW_FEED,
     "activity_feed": RAW_FEED,
 }
