@@ -188,15 +188,15 @@ def _candidates(
     if pairs > PAIRS_PER_ROW * rows and turn < TURNS:
         star = members.where("component != its")
         return star.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")), False
-    keys = digest.select("id", "signature", _bucket_keys(F.col("signature")).alias("keys"))
-    sketches = _sketches(texts.join(members.select("id").distinct(), "id", "left_semi"), words)
+    keys = digest.select("id", _bucket_keys(F.col("signature")).alias("keys"))
+    # As a written table, both sides of the join below share one shuffle.
+    sketches = cut_lineage(_sketches(texts.join(members.select("id").distinct(), "id", "left_semi"), words))
     signed = members.select("key", "id", "component").join(keys.join(sketches, "id"), "id")
     x, y = signed.alias("x"), signed.alias("y")
     first_common = F.array_position(F.zip_with("x.keys", "y.keys", lambda p, q: p == q), F.lit(True)).cast("int")
     across = x.join(
         y,
         F.expr("x.key = y.key and x.id < y.id and x.component != y.component")
-        & (_differing("x.signature", "y.signature") <= FARTHEST)
         & (F.get("x.keys", first_common - 1) == F.col("x.key"))  # a pair counts in one bucket only
         & _may_link("x", "y", percent),
     )
