@@ -18,12 +18,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markflow.llm.words import find_words, hash_runs, mix
+from markflow.llm.words import find_words, hash_runs, in_parts, mix
 
 BINS = 1 << 18
 TRAINING_ROWS = 20_000
 THRESHOLD = 0.7
 SCALE = 20.0
+#: Characters whose n-grams are in memory at once.
+_PART = 1 << 20
 
 _KINDS = np.full(256, 64, dtype=np.uint8)
 _KINDS[97:123] = 1
@@ -82,6 +84,10 @@ def train(rows: Iterator[tuple[str, int]], epochs: int = 4, alpha: float = 0.3,
 
 def score(texts: list[str], weights: np.ndarray) -> np.ndarray:
     """The probability of label 1 for each text."""
+    return np.concatenate([np.empty(0), *(_score_part(texts[part], weights) for part in in_parts(texts, _PART))])
+
+
+def _score_part(texts: list[str], weights: np.ndarray) -> np.ndarray:
     bins, bounds = features(texts)
     sums = np.concatenate([[0.0], np.cumsum(weights[bins].sum(axis=1))])
     sizes = np.maximum(np.diff(bounds), 1)
