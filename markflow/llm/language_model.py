@@ -1,37 +1,42 @@
 """Scores texts with a weighted backoff automaton learnt from the corpus.
 
-The model is a smoothed bigram model over words, in which all rare words share
-one class. Each class (a frequent word, or the rare ones) is a state; its arcs
-are the classes seen after it, and a failure arc leads to the root, which has
-an arc for every word. Probabilities are interpolated as by Witten and Bell, so
-they sum to one in every state:
+The model is a smoothed n-gram model over words, with runs of up to ``ORDER``
+words. Every run of fewer words that was seen in training, however rarely, is a
+state; its arcs are the words seen after it, and a failure arc leads to the
+state without its first word. The last of these is the root, which has an arc
+for every word. Probabilities are interpolated as by Witten and Bell, so they
+sum to one in every state:
 
     p(w)     = (c(w) + 1) / (N + V + 1)
-    p(k | h) = (c'(h k) + (T(h) + S(h)) p(k)) / (c(h) + T(h))
-    p(w | h) = p(k | h) p(w) / p(k)    for a word w of class k
+    p(w | h) = (c(h w) + T(h) p(w | h')) / (c(h) + T(h))
 
-where ``T(h)`` counts the distinct classes seen after ``h`` and ``S(h)`` those
-seen once; these have no arc, so ``c'`` is 0 for them. The model grows
-with the corpus and is never held whole: each block of documents fetches the
-counts that its own words need and that it can't know by itself.
+where ``h'`` is ``h`` without its first word and ``T(h)`` counts the distinct
+words seen after ``h``. The model grows with the corpus and is never held
+whole: each block of documents fetches the counts that its own runs need and
+that it can't know by itself.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markflow.llm.blocks import BLOCK, in_blocks
-from markflow.llm.words import find_words, hash_runs
+from markflow.llm.words import find_words, hash_runs, in_parts, runs_within
 
-#: A word is a class of its own from this count on: rarer words say too little
-#: about their neighbours.
-STATE_COUNT = 1000
-END, RARE = np.uint64(0x656E64), np.uint64(0x72617265)
+#: Words in the longest runs that are learnt.
+ORDER = 3
+#: Text in a block: all its runs are in memory at once.
+BLOCK_BYTES = 8 << 20
+#: Characters whose arcs are in memory at once.
+_PART = 1 << 17
+END, ROOT = np.uint64(0x656E64), np.uint64(0x726F6F74)
 
-_SCORES = "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
+_SCORES = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,20 +48,29 @@ def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, bounds, np.repeat(np.array(table["training"].to_pylist(), dtype=bool), np.diff(bounds))
 
 
-def _followers(bounds: np.ndarray) -> np.ndarray:
-    """Positions of the tokens that follow another one in their text."""
-    follows = np.ones(bounds[-1], dtype=bool)
-    follows[bounds[:-1]] = False
-    return np.flatnonzero(follows)
+class _Runs(NamedTuple):
+    """The distinct runs of one length. Run ``k`` has the hash ``keys[k]``,
+    stands first at token ``first[k]`` and is learnt ``counts[k]`` times;
+    ``number`` has the run that starts at each token, if one does."""
+
+    keys: np.ndarray
+    first: np.ndarray
+    counts: np.ndarray
+    number: np.ndarray
 
 
-def _counted(keys: np.ndarray, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, where each first stands, and how often it is learnt."""
+def _find_runs(tokens: np.ndarray, bounds: np.ndarray, learnt: np.ndarray, length: int) -> _Runs:
+    at = runs_within(bounds, length)
+    keys = tokens if length == 1 else hash_runs(tokens, length)[at]
     order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(keys) else np.empty(0, np.int64)
-    counts = np.add.reduceat(learnt[order], starts, dtype=np.int64) if len(keys) else starts
-    return ordered[starts], order[starts], counts
+    keys = keys[order]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[1:] != keys[:-1]
+    starts, at = np.flatnonzero(new), at[order]
+    number = np.zeros(len(tokens), dtype=np.int32)
+    number[at] = np.cumsum(new) - 1
+    counts = np.add.reduceat(learnt[at], starts, dtype=np.int64) if len(at) else starts
+    return _Runs(keys[starts], at[starts], counts, number)
 
 
 def _column(table: pa.Table, name: str, kind: type) -> np.ndarray:
@@ -69,109 +83,120 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return place, keys[place] == wanted if len(keys) else np.zeros(len(wanted), dtype=bool)
 
 
-def _count_words(table: pa.Table) -> pa.Table:
-    tokens, _, learnt = _tokens(table)
-    # The rare words' class is asked for by every block; nothing counts as it.
-    words, _, counts = _counted(np.append(tokens, RARE), np.append(learnt, False))
-    block = pa.array(np.full(len(words), table[BLOCK][0].as_py(), dtype=np.int32))
-    return pa.table({"word": pa.array(words.view(np.int64)), BLOCK: block, "n": pa.array(counts)})
-
-
-def _count_pairs(docs: pa.Table, frequent: pa.Table) -> pa.Table:
-    """Bigrams of classes, by the states they leave."""
-    tokens, bounds, learnt = _tokens(docs)
-    _, known = _lookup(np.sort(_column(frequent, "word", np.uint64)), tokens)
-    tokens, at = np.where(known, tokens, RARE), _followers(bounds)
-    pairs, first, counts = _counted(hash_runs(tokens, 2)[at - 1], learnt[at])
-    block = pa.array(np.full(len(pairs), docs[BLOCK][0].as_py() if len(docs) else 0, dtype=np.int32))
-    states = tokens[at - 1][first]
-    order = np.argsort(states)  # rows of one state together take less room
-    return pa.table({
-        "pair": pa.array(pairs[order].view(np.int64)), "state": pa.array(states[order].view(np.int64)),
-        BLOCK: block, "n": pa.array(counts[order]),
-    })
+def _count_runs(table: pa.Table) -> pa.Table:
+    """All runs of a block, by the states whose arcs they are."""
+    tokens, bounds, learnt = _tokens(table)
+    # Every block asks for the root; nothing counts as it.
+    keys, states, counts = [np.array([ROOT])], [np.array([ROOT])], [np.zeros(1, np.int64)]
+    shorter = None
+    for length in range(1, ORDER + 1):
+        runs = _find_runs(tokens, bounds, learnt, length)
+        keys.append(runs.keys)
+        states.append(shorter.keys[shorter.number[runs.first]] if shorter else np.full(len(runs.keys), ROOT))
+        counts.append(runs.counts)
+        shorter = runs
+    keys, states, counts = (np.concatenate(x) for x in (keys, states, counts))
+    block = pa.array(np.full(len(keys), table[BLOCK][0].as_py(), dtype=np.int32))
+    return pa.table({"run": pa.array(keys.view(np.int64)), "state": pa.array(states.view(np.int64)), BLOCK: block, "n": pa.array(counts)})
 
 
 class Automaton:
-    """The part of the model that one block of texts can reach.
+    """The part of the model that some texts can reach.
 
-    Words are numbered. ``root`` has the weight of each word at the root, state
-    0; ``state`` the state of its class, where it leads to, and ``inside`` its
-    weight within the class. ``arcs[from * states + to]`` is the weight of an
-    arc between states, and ``failure`` that of each state's failure arc.
+    Words are numbered, and so are states; ``root`` is the root's number.
+    ``arcs[state * words + word]`` is an arc's weight and the state that it
+    leads to. ``failure`` has the weight of each state's failure arc and
+    ``shorter`` the state that this one leads to.
     """
 
-    def __init__(self, root: np.ndarray, state: np.ndarray, inside: np.ndarray, failure: np.ndarray, arcs: dict[int, float]):
-        self._root, self._state, self._inside, self._failure = (x.tolist() for x in (root, state, inside, failure))
-        self._arcs = arcs
+    def __init__(self, root: int, words: int, arcs: dict[int, tuple[float, int]], failure: dict[int, float], shorter: dict[int, int]):
+        self._root, self._words, self._arcs, self._failure, self._shorter = root, words, arcs, failure, shorter
 
-    def score(self, words: list[int]) -> float:
+    def score(self, text: list[int]) -> float:
         """The log10 probability of a text, in one traversal from the root."""
-        root, state, inside, failure, arcs, n = (
-            self._root, self._state, self._inside, self._failure, self._arcs, len(self._failure)
-        )
-        total, at = root[words[0]], state[words[0]]
-        for word in words[1:]:
-            to = state[word]
-            weight = arcs.get(at * n + to)
-            total += failure[at] + root[word] if weight is None else weight + inside[word]
-            at = to
+        arcs, words, failure, shorter = self._arcs, self._words, self._failure, self._shorter
+        total, at = 0.0, self._root
+        for word in text:
+            while (arc := arcs.get(at * words + word)) is None:
+                total += failure[at]
+                at = shorter[at]
+            total += arc[0]
+            at = arc[1]
         return total
 
 
-def _score_block(docs: pa.Table, model: pa.Table, state_count: int) -> pa.Table:
+class _Model:
+    """The counts and weights of all runs of a block."""
+
+    def __init__(self, tokens: np.ndarray, bounds: np.ndarray, learnt: np.ndarray, fetched: pa.Table):
+        key = _column(fetched, "run", np.uint64)
+        order = np.argsort(key)
+        key, count, after = key[order], _column(fetched, "count", np.int64)[order], _column(fetched, "followers", np.int64)[order]
+        place, _ = _lookup(key, np.array([ROOT]))
+        self.train_tokens, distinct = int(count[place[0]]), int(after[place[0]])
+        self.runs = [_find_runs(tokens, bounds, learnt, length) for length in range(1, ORDER + 1)]
+        self.weights, self.failure, counts, followers = [], [], [], []
+        for k, runs in enumerate(self.runs):
+            own = np.zeros(len(runs.keys), dtype=np.int64)
+            if k + 1 < ORDER:
+                longer = self.runs[k + 1]
+                own = np.bincount(runs.number[longer.first[longer.counts > 0]], minlength=len(own))
+            place, there = _lookup(key, runs.keys)
+            counts.append(np.where(there, count[place], runs.counts))
+            followers.append(np.where(there, after[place], own))
+        self.known = counts[0] > 0
+        chance = (counts[0] + 1) / (self.train_tokens + distinct + 1)
+        self.weights.append(np.log10(chance))
+        for k in range(1, ORDER):
+            first, state = self.runs[k].first, self.runs[k - 1].number[self.runs[k].first]
+            seen, kinds = counts[k - 1][state], followers[k - 1][state]
+            lower = chance[self.runs[k - 1].number[first + 1]]
+            chance = np.where(seen > 0, (counts[k] + kinds * lower) / np.maximum(seen + kinds, 1), lower)
+            self.weights.append(np.where(counts[k] > 0, np.log10(chance), np.nan))  # no arc where nothing was seen
+            # A state that was never seen, or that ends its text, leaves all to the shorter one.
+            kinds, seen = followers[k - 1], counts[k - 1]
+            self.failure.append(np.log10(np.where(kinds > 0, kinds / np.maximum(seen + kinds, 1), 1.0)))
+
+    def automaton(self, begin: int, end: int) -> Automaton:
+        """The automaton for the texts from token ``begin`` to ``end``."""
+        words = len(self.runs[0].keys)
+        offset = np.cumsum([0] + [len(r.keys) for r in self.runs[:-1]])
+        root = int(offset[-1])
+        arcs, failure, shorter = {}, {}, {}
+        for k, runs in enumerate(self.runs):
+            used = np.unique(runs.number[begin : end - k])
+            first = runs.first[used]
+            if k + 1 < ORDER:
+                failure.update(zip((offset[k] + used).tolist(), self.failure[k][used].tolist()))
+                less = offset[k - 1] + self.runs[k - 1].number[first + 1] if k else np.full(len(used), root)
+                shorter.update(zip((offset[k] + used).tolist(), less.tolist()))
+            there = ~np.isnan(self.weights[k][used])
+            used, first = used[there], first[there]
+            state = offset[k - 1] + self.runs[k - 1].number[first] if k else np.full(len(used), root)
+            to = offset[k] + used if k + 1 < ORDER else offset[k - 1] + self.runs[k - 1].number[first + 1]
+            arc = state.astype(np.int64) * words + self.runs[0].number[first + k]
+            arcs.update(zip(arc.tolist(), zip(self.weights[k][used].tolist(), to.tolist())))
+        return Automaton(root, words, arcs, failure, shorter)
+
+
+def _score_block(docs: pa.Table, fetched: pa.Table) -> pa.Table:
     tokens, bounds, learnt = _tokens(docs)
-    words, place = np.unique(tokens, return_inverse=True)
-    place = place.astype(np.int32)
-    count_of = np.bincount(place, weights=learnt, minlength=len(words)).astype(np.int64)
-    key = _column(model, "key", np.uint64)
-    count, seen, kept, size, rare = (_column(model, c, np.int64) for c in ("count", "seen", "kept", "size", "rare"))
-
-    own = np.flatnonzero(size > 0)
-    other, own = own[key[own] == RARE][0], own[key[own] != RARE]
-    number = np.searchsorted(words, key[own])
-    count_of[number] = count[own]
-    root = np.log10((count_of + 1) / size[other])
-    frequent = count_of >= state_count
-    rare = np.log10(rare[other] / size[other])
-    of_class = np.append(np.where(frequent, root, rare), rare)
-    state = np.where(frequent, np.arange(1, len(words) + 1), len(words) + 1)
-
-    # Of what was seen after a state, its arcs keep a part; the rest is for the root.
-    left_over = np.ones(len(words) + 2)
-    leaving = np.ones(len(words) + 2)
-    states, rows = np.append(number + 1, len(words) + 1), np.append(own, other)
-    states, rows = states[seen[rows] > 0], rows[seen[rows] > 0]
-    leaving[states] = seen[rows]
-    left_over[states] = (seen[rows] - kept[rows]) / seen[rows]
-
-    pair = np.flatnonzero(size == 0)
-    pair = pair[np.argsort(key[pair])]
-    at, classes = _followers(bounds).astype(np.int32), np.where(frequent[place], tokens, RARE)
-    del tokens  # the largest arrays of a block go as soon as they have served
-    pairs = hash_runs(classes, 2)[at - 1]
-    del classes
-    hashes, first, counts = _counted(pairs, learnt[at])
-    del pairs
-    spot, there = _lookup(key[pair], hashes)
-    counts[there] = count[pair[spot[there]]]
-    first, counts = at[first[counts > 1]], counts[counts > 1]
-    left, right = state[place[first - 1]], state[place[first]]
-    weights = np.log10(counts / leaving[left] + left_over[left] * 10.0 ** of_class[right - 1])
-    arcs = dict(zip((left * len(left_over) + right).tolist(), weights.tolist()))
-
-    automaton = Automaton(root, state, np.where(frequent, 0.0, root - rare), np.log10(left_over), arcs)
-    edges = bounds.tolist()
-    known = np.concatenate([[0], np.cumsum(count_of[place] > 0)])
-    base = np.add.reduceat(root[place], bounds[:-1])
+    model = _Model(tokens, bounds, learnt, fetched)
+    del tokens, learnt
+    place, edges, scores = model.runs[0].number, bounds.tolist(), []
+    for part in in_parts(docs["text"].to_pylist(), _PART):
+        automaton = model.automaton(edges[part.start], edges[part.stop])
+        scores += [automaton.score(place[edges[k] : edges[k + 1]].tolist()) for k in range(part.start, part.stop)]
+    known = np.concatenate([[0], np.cumsum(model.known[place])])
     return pa.table({
         "doc_id": docs["doc_id"].cast(pa.int64()), "training": docs["training"],
         "n_tokens": pa.array(np.diff(bounds).astype(np.int64)), "n_known": pa.array(np.diff(known[bounds]).astype(np.int64)),
-        "base_score": pa.array(base), "score": pa.array([automaton.score(place[a:b].tolist()) for a, b in zip(edges[:-1], edges[1:])]),
+        "train_tokens": pa.array(np.full(len(docs), model.train_tokens, dtype=np.int64)),
+        "base_score": pa.array(np.add.reduceat(model.weights[0][place], bounds[:-1])), "score": pa.array(scores, pa.float64()),
     })
 
 
-def score_documents(docs: DataFrame, training: Column, state_count: int = STATE_COUNT) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The log10 probability of every document under a model of the documents
     for which ``training`` holds.
 
@@ -182,41 +207,21 @@ def score_documents(docs: DataFrame, training: Column, state_count: int = STATE_
     Repeated rows count, and are scored, each. Without training texts every
     token has probability one.
     """
-    dealt, _ = in_blocks(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training")))
+    dealt, _ = in_blocks(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training")), block_bytes)
     texts = dealt.select("doc_id", "text", "training", BLOCK)
-
-    def first_of(key: str) -> Column:
-        return F.row_number().over(Window.partitionBy(key).orderBy(BLOCK)) == 1
-
-    words = texts.groupBy(BLOCK).applyInArrow(_count_words, f"word long, {BLOCK} int, n long").select(
-        "word", BLOCK, "n", F.sum("n").over(Window.partitionBy("word")).alias("count"), first_of("word").alias("first")
-    )
-    size = words.where("first").agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("train_tokens"), F.count_if(F.col("count") > 0).alias("distinct_words"),
-        F.coalesce(F.sum(F.when(F.col("count") >= state_count, F.col("count") + 1)), F.lit(0)).alias("frequent"),
-    ).withColumn("size", F.expr("train_tokens + distinct_words + 1"))
-    frequent = words.where(F.col("count") >= state_count).select("word", BLOCK)
-    pairs = texts.groupBy(BLOCK).cogroup(frequent.groupBy(BLOCK)).applyInArrow(
-        _count_pairs, f"pair long, state long, {BLOCK} int, n long"
-    ).select("pair", "state", BLOCK, "n", F.sum("n").over(Window.partitionBy("pair")).alias("count"), first_of("pair").alias("first"))
-    arcs = F.col("count") > 1
-    states = pairs.where("first and count > 0").groupBy("state").agg(
-        (F.sum("count") + F.count("*")).alias("seen"), F.coalesce(F.sum(F.when(arcs, F.col("count"))), F.lit(0)).alias("kept")
+    by_run = Window.partitionBy("run")
+    runs = texts.groupBy(BLOCK).applyInArrow(_count_runs, f"run long, state long, {BLOCK} int, n long").select(
+        "run", "state", BLOCK, "n", F.sum("n").over(by_run).alias("count"), (F.min(BLOCK).over(by_run) == F.col(BLOCK)).alias("first")
     )
+    is_root = F.col("state") == int(ROOT)
+    states = runs.where("first and count > 0").groupBy("state").agg(
+        F.count("*").alias("followers"), F.sum(F.when(is_root, F.col("count"))).alias("train_tokens")
+    ).withColumnRenamed("state", "of")
+    # A block that holds all of a run's occurrences knows what follows it, too.
+    # Naming the state lets both uses of the runs share one shuffle.
+    asked = runs.where(((F.col("count") != F.col("n")) | (F.col("run") == int(ROOT))) & F.col("state").isNotNull())
     none = F.lit(0).cast("long")
-    word_rows = words.join(states, F.col("word") == F.col("state"), "left").where(
-        (F.col("count") != F.col("n")) | F.col("seen").isNotNull() | (F.col("word") == int(RARE))
-    ).join(F.broadcast(size)).select(
-        F.col("word").alias("key"), BLOCK, "count", F.coalesce("seen", none).alias("seen"), F.coalesce("kept", none).alias("kept"),
-        "size", (F.col("size") - F.col("frequent")).alias("rare"),
-    )
-    # Naming the state lets both uses of the pairs share one shuffle.
-    arc_rows = pairs.where(arcs & (F.col("count") != F.col("n")) & F.col("state").isNotNull()).select(
-        F.col("pair").alias("key"), BLOCK, "count", *[none.alias(c) for c in ("seen", "kept", "size", "rare")]
-    )
-    model = word_rows.unionByName(arc_rows)
-    return texts.groupBy(BLOCK).cogroup(model.groupBy(BLOCK)).applyInArrow(
-        lambda table, counts: _score_block(table, counts, state_count), _SCORES
-    ).join(
-        F.broadcast(size.select("train_tokens"))
+    fetched = asked.join(states, F.col("run") == F.col("of"), "left").select(
+        "run", BLOCK, F.coalesce("train_tokens", "count").alias("count"), F.coalesce("followers", none).alias("followers")
     )
+    return texts.groupBy(BLOCK).cogroup(fetched.groupBy(BLOCK)).applyInArrow(_score_block, _SCORES)

@@ -2,8 +2,10 @@
 made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -125,13 +127,41 @@ def test_automaton_is_a_probability_and_beats_single_words(spark):
     text = "the cat sat on the mat and the dog sat on the rug"
     rows = [(k, text) for k in range(20)] + [(100, text), (101, "zz " + text), (102, None), (None, "the"), (103, "the mat"), (104, "mat the")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r.doc_id: r for r in language_model.score_documents(docs, docs.doc_id < 100, state_count=5).collect()}
+    got = {r.doc_id: r for r in language_model.score_documents(docs, docs.doc_id < 100).collect()}
     assert got[100].score > got[100].base_score and got[103].score > got[104].score
     assert got[101].n_tokens == got[101].n_known + 1 and got[102].n_tokens == 1
     assert got[0].train_tokens == 20 * 14
     assert all(r.score < 0 for r in got.values())
 
 
+def test_language_model_learns_what_follows_rare_words(spark):
+    rows = [(k, t) for k, t in corpus() if k is not None] + [(1000, "once upon a rare time"), (1001, "upon a rare time"), (1002, "a b upon a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held_out = lambda k: k % 5 == 1
+    split = [[re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(t or "")] + [None] for _, t in rows]
+    counts, after = Counter(), defaultdict(set)
+    for (k, _), words in zip(rows, split):
+        for size in (1, 2, 3):
+            for i in range(len(words) - size + 1 if not held_out(k) else 0):
+                run = tuple(words[i : i + size])
+                counts[run] += 1
+                after[run[:-1]].add(run[-1])
+    total = sum(n for run, n in counts.items() if len(run) == 1)
+
+    def chance(state, word):
+        if not state:
+            return (counts[(word,)] + 1) / (total + len(after[()]) + 1)
+        seen, kinds, lower = counts[state], len(after[state]), chance(state[1:], word)
+        return (counts[state + (word,)] + kinds * lower) / (seen + kinds) if seen else lower
+
+    want = sorted((k, sum(math.log10(chance(tuple(w[max(i - 2, 0) : i]), w[i])) for i in range(len(w)))) for (k, _), w in zip(rows, split))
+    for block_bytes in (1 << 20, 2000):
+        found = language_model.score_documents(docs, docs.doc_id % 5 != 1, block_bytes=block_bytes).collect()
+        got = sorted((r.doc_id, r.score) for r in found)
+        assert [k for k, _ in got] == [k for k, _ in want] and {r.train_tokens for r in found} == {total}
+        assert np.allclose([s for _, s in got], [s for _, s in want])
+
+
 def test_quality_separates_noise_from_prose_on_unseen_rows(spark):
     pick = random.Random(5)
     prose = lambda: " ".join(pick.choice(["the", "of", "rain", "falls", "on", "hills."]) for _ in range(40))
