@@ -162,6 +162,12 @@ def test_language_model_learns_what_follows_rare_words(spark):
         assert np.allclose([s for _, s in got], [s for _, s in want])
 
 
+def test_a_pair_seen_once_scores_above_an_unseen_one(spark):
+    docs = spark.createDataFrame([(1, "red fox"), (2, "old dog"), (100, "red fox"), (101, "red dog")], "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.score_documents(docs, docs.doc_id < 100).collect()}
+    assert got[100].base_score == got[101].base_score and got[100].score > got[101].score
+
+
 def test_quality_separates_noise_from_prose_on_unseen_rows(spark):
     pick = random.Random(5)
     prose = lambda: " ".join(pick.choice(["the", "of", "rain", "falls", "on", "hills."]) for _ in range(40))
