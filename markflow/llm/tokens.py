@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARS = 1 << 16
+#: Well below the usual length of a document, so most are encoded by halves.
+LEAF_CHARS = 512
 _BORDER = re.compile(r"(?<=[^\s\x1c-\x1f\x85])(?=[ \t\n])")
 
 

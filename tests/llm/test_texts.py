@@ -88,6 +88,15 @@ def test_byte_tokens_match_the_public_encoder_and_come_back(vocabulary_folder):
         assert halves.decode(ids) == text.encode()
 
 
+def test_a_document_of_usual_length_is_encoded_by_halves(vocabulary_folder, monkeypatch):
+    joins, join = [], tokens.ByteCodec._join
+    monkeypatch.setattr(tokens.ByteCodec, "_join", lambda self, text, *rest: joins.append(len(text)) or join(self, text, *rest))
+    lines = tokens.read_ranks(vocabulary_folder)
+    text = "It's a plain text, of 1500 characters. " * 40
+    assert tokens.ByteCodec(lines).encode(text).tolist() == tokens.ByteCodec(lines, leaf=1 << 30).encode(text).tolist()
+    assert max(joins, default=0) == len(text) and len(joins) > 1
+
+
 def test_word_ids_match_the_public_tokenizer(vocabulary_folder):
     from tokenizers import Tokenizer
 
