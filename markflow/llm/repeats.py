@@ -1,18 +1,16 @@
-"""Removes passages that the corpus already holds, by prefix-partitioned
-suffix trees.
+"""Removes passages that the corpus already holds, by comparing windows of words.
 
-A suffix of the corpus matters here only to the depth of ``min_words`` words: a
-passage of that length repeats when an internal node that deep has more than
-one leaf. Suffixes are split into groups of memory size, one subtree each:
+Every repeated passage of at least ``min_words`` words is made up of repeated
+windows of exactly that length, so only these are looked for:
 
 1. Every window is filed under the smallest hash of its ``GRAM``-word runs.
    Equal windows share that key, and neighbouring windows mostly do, so one
-   stretch of text stands for several suffixes.
+   stretch of text stands for several windows.
 2. Stretches whose key occurs once in the corpus hold no repeat and go no
    further. The rest are dealt out by key. A key that many blocks hold is
    lengthened to the whole window, which splits its group.
-3. Each group is searched for nodes of full depth; every leaf but the earliest
-   is a repeat, and its words are removed.
+3. In each group, equal windows are found by their hashes; every one but the
+   earliest is a repeat, and its words are removed.
 """
 
 from __future__ import annotations
