@@ -2,8 +2,8 @@
 with follow-the-regularised-leader updates.
 
 A word is seen as itself (case folded) and as its shape: which kinds of bytes
-it holds and whether it repeats the word before. Runs of up to three shapes
-catch tables, symbol noise, shouting and repetition in words never seen
+it holds and whether it repeats the word before. Runs of up to three words tell
+prose from ordinary words in a wrong order; runs of up to three shapes catch tables, symbol noise, shouting and repetition in words never seen
 before. A document's features are the relative frequencies of its hashed
 n-grams, so texts of every length are judged alike and a score is one sparse
 dot product.
@@ -44,20 +44,20 @@ def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     found = find_words(texts, fold_case=True)
     words, n = found.hashes, len(found.hashes)
     if not n:
-        return np.empty((0, 4), np.int64), found.bounds
+        return np.empty((0, 6), np.int64), found.bounds
     spans = np.column_stack([found.starts, found.ends]).ravel()
     kinds = np.bitwise_or.reduceat(_KINDS[np.frombuffer(found.data, np.uint8)], spans)[::2].astype(_U)
     again = np.zeros(n, dtype=_U)
     again[1:] = words[1:] == words[:-1]
     shapes = mix(kinds * _U(2) + again + _U(1))
     columns = [words]
-    for length in (1, 2, 3):
+    for kind, (units, length) in enumerate([(shapes, 1), (shapes, 2), (shapes, 3), (words, 2), (words, 3)], 1):
         runs = np.zeros(n, dtype=_U)
-        runs[: max(n - length + 1, 0)] = hash_runs(shapes, length)
+        runs[: max(n - length + 1, 0)] = hash_runs(units, length)
         for k in range(1, length):  # runs that would leave their text end with it
             ends = found.bounds[1:] - k
             runs[ends[(ends >= found.bounds[:-1]) & (ends >= 0)]] = k
-        columns.append(mix(runs + _U(length)))
+        columns.append(mix(runs + _U(kind)))
     return (np.column_stack(columns) % _U(BINS)).astype(np.int64), found.bounds
 
 

@@ -189,6 +189,14 @@ def test_quality_separates_noise_from_prose_on_unseen_rows(spark):
     assert all((scores[i] >= 0.7) == (y == 1) for i, _, y in rows if i >= 100)
 
 
+def test_quality_tells_prose_from_the_same_words_in_a_wrong_order():
+    pick, words = random.Random(7), "the rain falls on green hills while we walk home".split()
+    turned = lambda k: (words[k:] + words[:k]) * 3
+    rows = [(" ".join(turned(pick.randrange(10))[:: 1 if k % 2 else -1]), k % 2) for k in range(200)]
+    scores = quality.score([t for t, _ in rows[100:]], quality.train(iter(rows[:100])))
+    assert all((s >= 0.7) == (y == 1) for s, (_, y) in zip(scores, rows[100:]))
+
+
 @pytest.mark.parametrize("job", [
     repeats.remove_repeats,
     near_documents.keep_one_of_each_group,
