@@ -3,12 +3,15 @@ a whole table of a corpus folder and returns a digest of the result."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markflow.llm import language_model, packing, quality, repeats, sharding, tokens, url_rules, word_bpe
+from markflow.llm import archives, language_model, packing, quality, repeats, resampling, sharding, tokens, url_rules, whitening, word_bpe
 from markflow.llm import near_documents as near_docs
 from markflow.llm import near_vectors as near_vecs
+from markflow.session import work_dir
 
 SHARDS = 16
 # The site's crawl policy: host, path, verdict.
@@ -91,3 +94,22 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return near_vecs.link_vectors(_table(spark, folder, "embeddings")).select(
         "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept")
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to web archives in the work folder and reads these back."""
+    place = f"{work_dir(spark)}/corpus/{uuid.uuid4().hex}/archives"
+    archives.write_pages(_table(spark, folder, "pages"), place)
+    return archives.read_pages(spark, place).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("stored_page_id").alias("refers_to")
+    )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draws the documents most like the benchmark's texts."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Projects all embeddings on their first components, at unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
