@@ -37,6 +37,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
+def newer_than(rows: DataFrame, applied: DataFrame | None, keys: Sequence[str], order_col: str) -> DataFrame:
+    """``rows`` without those whose key has a row as high or higher in
+    ``applied`` (one row per key): what came late must not undo what is newer."""
+    if applied is None:
+        return rows
+    seen = applied.select(*keys, F.col(order_col).alias("_applied"))
+    joined = rows.join(seen, list(keys), "left").where(F.col("_applied").isNull() | (F.col(order_col) > F.col("_applied")))
+    return joined.select(*rows.columns)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
     """The row with the lowest ``order_cols`` (compared in order, ascending;
     together unique within a key) per key, as an aggregate that reduces each

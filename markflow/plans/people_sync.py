@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from markflow import config
 from markflow.functions.columns import local_part
-from markflow.operators.relational import first_claims, first_per_key, latest_per_key, one_per_key
+from markflow.operators.relational import first_claims, first_per_key, latest_per_key, newer_than, one_per_key
 from markflow.sources.feeds import parse_people
 
 TEXT_FIELDS = ("person_id", "username", "firstname", "lastname", "email", "organisation")
@@ -531,21 +531,28 @@ class PeopleSync:
         now: int = config.DEFAULT_NOW,
         cfg: PeopleConfig = PeopleConfig(),
         stage=_identity_stage,
+        applied: DataFrame | None = None,
     ):
         self.feed, self.users, self.profile, self.roles = feed, users, profile, roles
-        self.now, self.cfg, self.stage = now, cfg, stage
+        self.now, self.cfg, self.stage, self.applied = now, cfg, stage, applied
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return parse_people(self.feed)
+        return self.stage("parsed", parse_people(self.feed))
 
     @cached_property
     def normalised(self) -> DataFrame:
         return normalise_people(self.parsed)
 
+    @cached_property
+    def latest(self) -> DataFrame:
+        """The last record per person, unless an earlier batch has applied a
+        later one."""
+        return newer_than(latest_per_person(self.normalised), self.applied, ["person_id"], "seq")
+
     @cached_property
     def matches(self) -> DataFrame:
-        return self.stage("matches", match_people(latest_per_person(self.normalised), self.users))
+        return self.stage("matches", match_people(self.latest, self.users))
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -695,9 +702,11 @@ def people_sync(
     now: int = config.DEFAULT_NOW,
     cfg: PeopleConfig = PeopleConfig(),
     stage=_identity_stage,
+    applied: DataFrame | None = None,
 ) -> PeopleSync:
-    """Reconcile one batch of person records against the current snapshot."""
-    return PeopleSync(feed, users, profile, roles, now, cfg, stage)
+    """Reconcile one batch of person records against the current snapshot.
+    ``applied`` holds the last ``seq`` that earlier batches applied per person."""
+    return PeopleSync(feed, users, profile, roles, now, cfg, stage, applied)
 
 
 def user_events(creates: DataFrame, updated: DataFrame, now: int) -> DataFrame:
@@ -715,10 +724,10 @@ def user_events(creates: DataFrame, updated: DataFrame, now: int) -> DataFrame:
     return created.unionByName(suspended).withColumn("time", F.lit(now).cast("bigint"))
 
 
-def apply_profile_changes(profile: DataFrame, *changes: DataFrame) -> DataFrame:
-    """Profile rows after field writes: each written (userid, fieldid) takes
-    the new value; fields not stored before get new row ids above the
-    current maximum. Later change tables win over earlier ones."""
+def profile_row_changes(profile: DataFrame, *changes: DataFrame) -> DataFrame:
+    """Field writes as changed rows of the profile table: each written
+    (userid, fieldid) takes the new value; fields not stored before get new
+    row ids above the current maximum. Later change tables win over earlier ones."""
     from markflow.operators.relational import assign_new_ids
 
     writes = None
@@ -727,22 +736,17 @@ def apply_profile_changes(profile: DataFrame, *changes: DataFrame) -> DataFrame:
         writes = rows if writes is None else writes.unionByName(rows)
     writes = one_per_key(writes, ["userid", "fieldid"], [F.col("_rank").desc()]).drop("_rank")
     current = profile.select("id", "userid", "fieldid", "dataformat")
-    updated = writes.join(current, ["userid", "fieldid"], "inner").select(
-        "id", "userid", "fieldid", "data", "dataformat"
-    )
+    updated = writes.join(current, ["userid", "fieldid"], "inner").withColumn("op", F.lit("update"))
     fresh = writes.join(current, ["userid", "fieldid"], "left_anti")
     max_id = profile.agg(F.max("id").alias("m")).first()["m"] or 0
-    inserted = assign_new_ids(fresh, ["userid", "fieldid"], int(max_id)).select(
-        "id", "userid", "fieldid", "data", F.lit(0).alias("dataformat")
+    inserted = assign_new_ids(fresh, ["userid", "fieldid"], int(max_id)).withColumns(
+        {"dataformat": F.lit(0), "op": F.lit("insert")}
     )
-    untouched = profile.join(writes.select("userid", "fieldid"), ["userid", "fieldid"], "left_anti")
-    return untouched.select("id", "userid", "fieldid", "data", "dataformat").unionByName(
-        updated
-    ).unionByName(inserted)
+    return updated.unionByName(inserted).select(*profile.columns, "op")
 
 
-def apply_role_grants(roles: DataFrame, grants: DataFrame, now: int) -> DataFrame:
-    """Role assignments after the verifier grants, with new ids above the
+def granted_role_rows(roles: DataFrame, grants: DataFrame, now: int) -> DataFrame:
+    """The verifier grants as new rows of the role table, with ids above the
     current maximum."""
     from markflow.operators.relational import assign_new_ids
 
@@ -759,4 +763,4 @@ def apply_role_grants(roles: DataFrame, grants: DataFrame, now: int) -> DataFram
         F.lit(now).cast("bigint").alias("timemodified"),
         F.lit(0).cast("bigint").alias("modifierid"),
     )
-    return roles.unionByName(added.select(*roles.columns))
+    return added.select(*roles.columns, F.lit("insert").alias("op"))

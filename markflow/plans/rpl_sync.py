@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markflow import config
-from markflow.operators.relational import assign_new_ids, latest_per_key
+from markflow.operators.relational import assign_new_ids, latest_per_key, newer_than
 from markflow.sources.feeds import parse_activities
 
 
@@ -172,45 +172,36 @@ def rpl_events(decisions: DataFrame, now: int) -> DataFrame:
     )
 
 
-def apply_to_state(state: DataFrame, decisions: DataFrame, now: int, marker: str = config.RPL_MARKER) -> DataFrame:
-    """The learner state after the decisions: criterion credit and module
-    completion replaced for granted and revoked pairs."""
+def state_changes(state: DataFrame, decisions: DataFrame, now: int, marker: str = config.RPL_MARKER) -> DataFrame:
+    """The decisions as changed rows of the learner state: criterion credit and
+    module completion replaced for granted and revoked pairs."""
     changed = decisions.where(F.col("result").isin("granted", "revoked")).select(
         "userid", "quiz", "result", "courseid", "criteriaid"
     )
-    rows = state.join(changed, ["userid", "quiz"], "left")
+    rows = state.join(changed, ["userid", "quiz"])
     granted = F.col("result") == "granted"
-    revoked = F.col("result") == "revoked"
-    touched = granted | revoked
-    crit = F.col("criterion")
-    new_criterion = F.when(
-        touched,
-        F.struct(
-            F.coalesce(crit["id"], F.lit(None).cast("bigint")).alias("id"),
-            F.coalesce(crit["course"], F.col("courseid")).alias("course"),
-            F.coalesce(crit["criteriaid"], F.col("criteriaid")).alias("criteriaid"),
-            F.when(granted, F.lit(marker)).cast("string").alias("rpl"),
-            F.when(granted, crit["rplgrade"]).cast("decimal(10,5)").alias("rplgrade"),
-            F.when(granted, F.lit(now)).cast("bigint").alias("timecompleted"),
-            F.when(revoked, F.lit(now)).otherwise(crit["reaggregate"]).cast("bigint").alias("reaggregate"),
-            F.when(granted, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("status"),
-        ),
-    ).otherwise(crit)
-    comp = F.col("completion")
-    new_completion = F.when(
-        touched,
-        F.struct(
-            comp["id"].alias("id"),
-            F.when(granted, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("completionstate"),
-            F.coalesce(comp["viewed"], F.lit(0)).cast("int").alias("viewed"),
-            F.lit(now).cast("bigint").alias("timemodified"),
-            F.lit(now).cast("bigint").alias("timecompleted"),
-            comp["reaggregate"].alias("reaggregate"),
-        ),
-    ).otherwise(comp)
+    crit, comp = F.col("criterion"), F.col("completion")
+    new_criterion = F.struct(
+        F.coalesce(crit["id"], F.lit(None).cast("bigint")).alias("id"),
+        F.coalesce(crit["course"], F.col("courseid")).alias("course"),
+        F.coalesce(crit["criteriaid"], F.col("criteriaid")).alias("criteriaid"),
+        F.when(granted, F.lit(marker)).cast("string").alias("rpl"),
+        F.when(granted, crit["rplgrade"]).cast("decimal(10,5)").alias("rplgrade"),
+        F.when(granted, F.lit(now)).cast("bigint").alias("timecompleted"),
+        F.when(~granted, F.lit(now)).otherwise(crit["reaggregate"]).cast("bigint").alias("reaggregate"),
+        F.when(granted, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("status"),
+    )
+    new_completion = F.struct(
+        comp["id"].alias("id"),
+        F.when(granted, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("completionstate"),
+        F.coalesce(comp["viewed"], F.lit(0)).cast("int").alias("viewed"),
+        F.lit(now).cast("bigint").alias("timemodified"),
+        F.lit(now).cast("bigint").alias("timecompleted"),
+        comp["reaggregate"].alias("reaggregate"),
+    )
     updated = rows.select(
         "id", "userid", "quiz", "grade", "override",
-        new_completion.alias("completion"), new_criterion.alias("criterion"),
+        new_completion.alias("completion"), new_criterion.alias("criterion"), F.lit("update").alias("op"),
     )
     # A grant for a pair with no record yet creates one, so that the next run
     # sees the credit and changes nothing.
@@ -240,6 +231,7 @@ def apply_to_state(state: DataFrame, decisions: DataFrame, now: int, marker: str
             F.lit(None).cast("bigint").alias("reaggregate"),
             F.lit(1).alias("status"),
         ).cast(updated.schema["criterion"].dataType).alias("criterion"),
+        F.lit("insert").alias("op"),
     )
     return updated.unionByName(created)
 
@@ -260,13 +252,15 @@ class RplSync:
         marker: str = config.RPL_MARKER,
         enabled: Sequence[str] = config.RPL_ENABLED_MODULES,
         stage=lambda name, df: df,
+        applied: DataFrame | None = None,
     ):
         self.feed, self.courses, self.quizzes, self.users, self.state = feed, courses, quizzes, users, state
         self.now, self.marker, self.enabled, self.stage = now, marker, tuple(enabled), stage
+        self.applied = applied
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return parse_activities(self.feed).dropDuplicates(["seq"])
+        return self.stage("parsed", parse_activities(self.feed).dropDuplicates(["seq"]))
 
     @cached_property
     def resolved_all(self) -> DataFrame:
@@ -282,7 +276,8 @@ class RplSync:
     @cached_property
     def decisions(self) -> DataFrame:
         resolved = self.resolved_all.where(F.col("reason").isNull())
-        latest = latest_per_key(resolved, ["userid", "criteriaid"], "seq")
+        pair = ["userid", "criteriaid"]
+        latest = newer_than(latest_per_key(resolved, pair, "seq"), self.applied, pair, "seq")
         return self.stage("decisions", decide_rpl(latest, self.state, self.now, self.marker, self.enabled))
 
     @cached_property
@@ -298,8 +293,8 @@ class RplSync:
         return rpl_events(self.decisions, self.now)
 
     @cached_property
-    def state_snapshot(self) -> DataFrame:
-        return apply_to_state(self.state, self.decisions, self.now, self.marker)
+    def state_changes(self) -> DataFrame:
+        return state_changes(self.state, self.decisions, self.now, self.marker)
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -345,6 +340,9 @@ def rpl_sync(
     marker: str = config.RPL_MARKER,
     enabled: Sequence[str] = config.RPL_ENABLED_MODULES,
     stage=lambda name, df: df,
+    applied: DataFrame | None = None,
 ) -> RplSync:
-    """One batch of the prior-learning sync against the current learner state."""
-    return RplSync(feed, courses, quizzes, users, state, now, marker, enabled, stage)
+    """One batch of the prior-learning sync against the current learner state.
+    ``applied`` holds the last ``seq`` that earlier batches decided per learner
+    and criterion."""
+    return RplSync(feed, courses, quizzes, users, state, now, marker, enabled, stage, applied)

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markflow import config
-from markflow.operators.relational import assign_new_ids, diff_sets, latest_per_key
+from markflow.operators.relational import assign_new_ids, diff_sets, latest_per_key, newer_than
 from markflow.sources.feeds import parse_people
+from markflow.sources.sinks import apply_changes
 
 ROLE_COLUMNS = (
     "id", "roleid", "role", "contextid", "contextlevel", "instanceid", "userid",
@@ -34,9 +35,11 @@ def _by_external_id(users: DataFrame, name: str) -> DataFrame:
     )
 
 
-def latest_valid_people(feed: DataFrame) -> DataFrame:
+def latest_valid_people(feed: DataFrame, applied: DataFrame | None = None) -> DataFrame:
+    """The last valid record per person, unless ``applied`` (the last ``seq``
+    of each ``id`` in earlier batches) has a later one."""
     parsed = parse_people(feed).where(F.col("valid")).dropDuplicates(["seq"])
-    return latest_per_key(parsed, ["id"], "seq")
+    return newer_than(latest_per_key(parsed, ["id"], "seq"), applied, ["id"], "seq")
 
 
 def reconcile_supervisors(latest: DataFrame, users: DataFrame, roles: DataFrame) -> DataFrame:
@@ -59,20 +62,14 @@ def reconcile_supervisors(latest: DataFrame, users: DataFrame, roles: DataFrame)
     return diff_sets(desired, current, ["learner_id", "holder_id"])
 
 
-def new_role_snapshot(roles: DataFrame, ops: DataFrame, now: int, supervisor_roleid: int | None = None) -> DataFrame:
-    """Role assignments after the sync: removed pairs dropped, added pairs
-    appended with new ids above the current maximum."""
+def role_changes(roles: DataFrame, ops: DataFrame, now: int, supervisor_roleid: int | None = None) -> DataFrame:
+    """The sync as changed rows of the role table: removed pairs deleted, added
+    pairs inserted with new ids above the current maximum."""
     removed = ops.where(F.col("op") == "remove").select(
         F.col("learner_id").alias("instanceid"), F.col("holder_id").alias("userid")
-    ).withColumn("_rm", F.lit(True))
-    kept = (
-        roles.join(removed, ["instanceid", "userid"], "left")
-        .where(
-            F.col("_rm").isNull()
-            | ~((F.lower("role") == "supervisor") & (F.col("contextlevel") == config.CONTEXT_USER))
-        )
-        .select(*ROLE_COLUMNS)
     )
+    supervisors = roles.where((F.lower("role") == "supervisor") & (F.col("contextlevel") == config.CONTEXT_USER))
+    deleted = supervisors.join(removed, ["instanceid", "userid"], "left_semi").withColumn("op", F.lit("delete"))
     sup = roles.where(F.lower("role") == "supervisor").agg(
         F.min("roleid").alias("r"), F.max("id").alias("m")
     ).first()
@@ -96,8 +93,14 @@ def new_role_snapshot(roles: DataFrame, ops: DataFrame, now: int, supervisor_rol
         F.col("holder_id").alias("userid"),
         F.lit(now).cast("bigint").alias("timemodified"),
         F.lit(0).cast("bigint").alias("modifierid"),
+        F.lit("insert").alias("op"),
     )
-    return kept.unionByName(added)
+    return deleted.select(*ROLE_COLUMNS, "op").unionByName(added)
+
+
+def new_role_snapshot(roles: DataFrame, ops: DataFrame, now: int) -> DataFrame:
+    """Role assignments after the sync."""
+    return apply_changes(roles.select(*ROLE_COLUMNS), role_changes(roles, ops, now))
 
 
 def position_grants(

@@ -14,7 +14,7 @@ joins nor depend on cached blocks an executor may lose.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ from markflow.functions.columns import utc_day
 from markflow.plans import people_sync as ps
 from markflow.plans import rpl_sync as rs
 from markflow.plans import supervisor_sync as ss
+from markflow.sources.keyed_tables import KeyedTable
+from markflow.sources.sinks import apply_changes
 
 
 @dataclass(frozen=True)
@@ -48,9 +50,25 @@ class RunFolder:
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         return self.write(f"_stage/{name}", df)
 
-    def read_all(self, table: str) -> DataFrame:
-        """Every run's part of ``table``, with the run as a column."""
-        return self.spark.read.parquet(f"{self.root}/{table}")
+    def apply(self, table: str, current: DataFrame, changes: DataFrame) -> DataFrame:
+        """Write the whole table as ``changes`` (keyed by ``id``) leave it."""
+        return self.write(table, apply_changes(current, changes))
+
+
+@dataclass(frozen=True)
+class NumberedRun(RunFolder):
+    """One of a series of runs, each on the tables as the one before left
+    them. Of these it writes only the changes, as version ``value``."""
+
+    tables: Mapping[str, KeyedTable]
+
+    def before(self, table: str) -> DataFrame:
+        """The table as this run finds it."""
+        return self.tables[table].read(self.value - 1)
+
+    def apply(self, table: str, current: DataFrame, changes: DataFrame) -> DataFrame:
+        self.tables[table].write_changes(changes, self.value)
+        return self.tables[table].read(self.value)
 
 
 @dataclass
@@ -60,6 +78,7 @@ class PeopleRun:
     profile: DataFrame
     roles: DataFrame
     events: DataFrame
+    latest: DataFrame
 
 
 def run_people_sync(
@@ -70,24 +89,25 @@ def run_people_sync(
     run: RunFolder,
     now: int = config.DEFAULT_NOW,
     cfg: ps.PeopleConfig = ps.PeopleConfig(),
+    applied: DataFrame | None = None,
 ) -> PeopleRun:
     """One batch of the people sync, written to ``run``: quarantined
     records, the new user snapshot, external-id map, profile-field and
     supervisor-slot changes, verifier grants, the new profile and role
     snapshots, change events and one outcome per record."""
-    r = ps.people_sync(feed, users, profile, roles, now, cfg, stage=run.stage)
+    r = ps.people_sync(feed, users, profile, roles, now, cfg, stage=run.stage, applied=applied)
     run.write("quarantine", r.parsed.where(~F.col("valid")))
-    new_users = run.write("users", r.users_snapshot)
+    new_users = run.apply("users", users.select(*ps.USER_COLUMNS), r.user_changes)
     r.users_after = new_users
     run.write("id_map_changes", r.id_map)
     profile_changes = run.write("profile_field_changes", r.profile_changes)
     slot_writes = run.write("supervisor_slot_writes", r.slot_writes)
     grants = run.write("verifier_role_grants", r.verifier_grants)
-    new_profile = run.write("profile_data", ps.apply_profile_changes(profile, profile_changes, slot_writes))
-    new_roles = run.write("role_holders", ps.apply_role_grants(roles, grants, now))
+    new_profile = run.apply("profile_data", profile, ps.profile_row_changes(profile, profile_changes, slot_writes))
+    new_roles = run.apply("role_holders", roles, ps.granted_role_rows(roles, grants, now))
     events = run.write("events", r.events)
     outcomes = run.write("outcomes", r.outcomes)
-    return PeopleRun(outcomes, new_users, new_profile, new_roles, events)
+    return PeopleRun(outcomes, new_users, new_profile, new_roles, events, r.latest.select("person_id", "seq"))
 
 
 @dataclass
@@ -108,16 +128,17 @@ def run_rpl_sync(
     now: int = config.DEFAULT_NOW,
     marker: str = config.RPL_MARKER,
     enabled: Sequence[str] = config.RPL_ENABLED_MODULES,
+    applied: DataFrame | None = None,
 ) -> RplRun:
     """One batch of the prior-learning sync, written to ``run``: quarantined
     records, module and criterion completion change tables, credit events,
     the new learner-state snapshot and one outcome per record."""
-    r = rs.rpl_sync(feed, courses, quizzes, users, state, now, marker, enabled, stage=run.stage)
+    r = rs.rpl_sync(feed, courses, quizzes, users, state, now, marker, enabled, stage=run.stage, applied=applied)
     run.write("quarantine", r.parsed.where(~F.col("valid")))
     run.write("module_completion_changes", r.module_changes)
     run.write("criterion_completion_changes", r.criterion_changes)
     events = run.write("events", r.events)
-    new_state = run.write("quiz_state", r.state_snapshot)
+    new_state = run.apply("quiz_state", state, r.state_changes)
     outcomes = run.write("outcomes", r.outcomes)
     return RplRun(outcomes, r.decisions, new_state, events)
 
@@ -127,6 +148,7 @@ class SupervisorRun:
     ops: DataFrame
     roles: DataFrame
     positions: DataFrame
+    latest: DataFrame
 
 
 def run_supervisor_sync(
@@ -136,15 +158,17 @@ def run_supervisor_sync(
     run: RunFolder,
     now: int = config.DEFAULT_NOW,
     granted: DataFrame | None = None,
+    applied: DataFrame | None = None,
 ) -> SupervisorRun:
     """One batch of the supervisor sync, written to ``run``: the add, keep
     and remove labels, the new role-assignment snapshot and the positions
     granted to added supervisors."""
-    ops = run.stage("ops", ss.reconcile_supervisors(ss.latest_valid_people(feed), users, roles))
-    new_roles = run.write("role_holders", ss.new_role_snapshot(roles, ops, now))
+    latest = run.stage("latest", ss.latest_valid_people(feed, applied))
+    ops = run.stage("ops", ss.reconcile_supervisors(latest, users, roles))
+    new_roles = run.apply("role_holders", roles, ss.role_changes(roles, ops, now))
     positions = run.write("position_grants", ss.position_grants(ops, users, granted=granted))
     ops = run.write("ops", ops)
-    return SupervisorRun(ops, new_roles, positions)
+    return SupervisorRun(ops, new_roles, positions, latest.select("id", "seq"))
 
 
 def replay_audit(first: DataFrame, second: DataFrame) -> DataFrame:

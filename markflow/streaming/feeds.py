@@ -1,25 +1,25 @@
 """The feed syncs run incrementally over a feed read as a stream.
 
 New feed files are picked up by Structured Streaming's file source; each
-micro-batch runs the batch sync over just the records that arrived, against
-the snapshots the previous batch wrote, and writes its own tables under
-``batch_id=<n>``. Progress lives in the stream checkpoint and the state in
-those tables, so no state store or watermark is needed:
-
-- a batch replayed after a failure recomputes from the same previous
-  snapshot and overwrites its own folders, so nothing is written twice;
-- a stopped stream resumes from its checkpoint at the first batch it had not
-  committed.
-
-Each batch ends by writing a one-row commit record; the next batch reads its
-inputs from the newest committed batch before its own id.
+micro-batch runs the batch sync over just the records that arrived, against the
+tables as earlier batches left them.
+
+- Records delivered again are dropped by a stateful operator: the stream's state
+  store keeps the ``seq`` of every record for ``SETTLED_FOR`` after it arrived.
+- The tables a sync changes are kept as :class:`KeyedTable` in the stream's
+  folder. A batch writes only the rows it changes, as the version of its number.
+- So is the last record applied per person (per learner and criterion for prior
+  learning), by which a record that comes late, behind a newer one, changes nothing.
+
+Progress lies in the stream's checkpoint. A batch starts once all before it have
+ended, so it reads the versions before its own number. One repeated after a failure
+finds the same state and replaces its own files, so nothing is written twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,41 +27,11 @@ from pyspark.sql.types import StructType
 from markflow import config, schemas
 from markflow.plans import sync_runs
 from markflow.plans.people_sync import PeopleConfig
+from markflow.sources.keyed_tables import KeyedTable
 
-
-def _previous_batch(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    """The newest committed batch before ``batch_id``, or None."""
-    try:
-        commits = spark.read.parquet(f"{root}/commits")
-    except AnalysisException:
-        return None
-    row = commits.where(F.col("batch_id") < batch_id).agg(F.max("batch_id").alias("b")).first()
-    return None if row["b"] is None else int(row["b"])
-
-
-def _snapshot(spark: SparkSession, root: str, table: str, batch: int | None, base: DataFrame) -> DataFrame:
-    if batch is None:
-        return base
-    return spark.read.parquet(f"{root}/{table}/batch_id={batch}")
-
-
-def _earlier(spark: SparkSession, root: str, table: str, batch_id: int, committed: int | None) -> DataFrame | None:
-    """What all committed batches before ``batch_id`` wrote to ``table``."""
-    if committed is None:
-        return None
-    return spark.read.parquet(f"{root}/{table}").where(F.col("batch_id") < batch_id)
-
-
-def _unseen(batch: DataFrame, outcomes: DataFrame | None) -> DataFrame:
-    """The batch without records that an earlier one has settled: a feed may
-    deliver a row again in a later file."""
-    return batch if outcomes is None else batch.join(outcomes.select("seq").distinct(), "seq", "left_anti").select(*batch.columns)
-
-
-def _commit(spark: SparkSession, root: str, batch_id: int) -> None:
-    spark.range(1).select(F.lit(batch_id).cast("bigint").alias("committed")).write.mode(
-        "overwrite"
-    ).parquet(f"{root}/commits/batch_id={batch_id}")
+SETTLED_FOR = "90 days"
+# After so many batches the buckets with many changes are written anew.
+COMPACT_EVERY = 10
 
 
 def _as_glob(path: str) -> str:
@@ -76,24 +46,47 @@ def _as_glob(path: str) -> str:
 def run_stream(
     spark: SparkSession,
     feed_path: str,
-    checkpoint: str,
-    process: Callable[[DataFrame, int], None],
+    root: str,
+    process: Callable[[DataFrame, sync_runs.NumberedRun], None],
+    tables: Mapping[str, tuple[DataFrame, Sequence[str]]],
     schema: StructType = schemas.RAW_FEED,
     files_per_batch: int | None = None,
     once: bool = True,
 ):
-    """Read the feed folder as a stream and hand each micro-batch to
-    ``process``. With ``once`` it processes what has arrived and stops
-    (``availableNow``), as a scheduled job would; otherwise it keeps running
-    and the query is returned."""
+    """Read the feed folder as a stream and hand the new records of each
+    micro-batch to ``process``, with the run to read and change ``tables``
+    through (for each its first rows and its keys). They are copied below
+    ``root`` when the stream first starts.
+
+    With ``once`` it processes what has arrived and stops (``availableNow``),
+    as a scheduled job would; otherwise it keeps running and the query is
+    returned."""
+    kept = {name: KeyedTable(first, f"{root}/{name}", keys) for name, (first, keys) in tables.items()}
+    for table in kept.values():
+        table.store()
+
+    def process_batch(batch: DataFrame, number: int) -> None:
+        run = sync_runs.NumberedRun(batch.sparkSession, root, "batch_id", number, kept)
+        arrived = run.stage("feed", batch)
+        if not arrived.isEmpty():
+            process(arrived, run)
+        if number % COMPACT_EVERY == COMPACT_EVERY - 1:
+            for table in kept.values():
+                table.compact(number)
+
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = (
+    # The watermark follows the clock, not the record's own time: no record is
+    # too late to be read, only its seq is forgotten in the end.
+    new = (
         reader.parquet(_as_glob(feed_path))
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
+        .withColumn("_arrived", F.current_timestamp())
+        .withWatermark("_arrived", SETTLED_FOR)
+        .dropDuplicatesWithinWatermark(["seq"])
+        .drop("_arrived")
     )
+    writer = new.writeStream.foreachBatch(process_batch).option("checkpointLocation", f"{root}/_checkpoint")
     if once:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -116,22 +109,19 @@ def people_sync_stream(
     """The people sync over the feed folder, batch by batch; returns every
     batch's outcomes with its ``batch_id``."""
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        prev = _previous_batch(s, root, batch_id)
-        run = sync_runs.RunFolder(s, root, "batch_id", batch_id)
-        sync_runs.run_people_sync(
-            _unseen(batch, _earlier(s, root, "outcomes", batch_id, prev)),
-            _snapshot(s, root, "users", prev, users),
-            _snapshot(s, root, "profile_data", prev, profile),
-            _snapshot(s, root, "role_holders", prev, roles),
-            run,
-            now,
-            cfg,
+    def process(feed: DataFrame, run: sync_runs.NumberedRun) -> None:
+        done = sync_runs.run_people_sync(
+            feed, run.before("users"), run.before("profile_data"), run.before("role_holders"), run, now, cfg, run.before("applied")
         )
-        _commit(s, root, batch_id)
-
-    run_stream(spark, feed_path, f"{root}/_checkpoint", process, files_per_batch=files_per_batch)
+        run.apply("applied", done.latest, done.latest.withColumn("op", F.lit("update")))
+
+    tables = {
+        "users": (users, ["id"]),
+        "profile_data": (profile, ["id"]),
+        "role_holders": (roles, ["id"]),
+        "applied": (spark.createDataFrame([], "person_id string, seq long"), ["person_id"]),
+    }
+    run_stream(spark, feed_path, root, process, tables, files_per_batch=files_per_batch)
     return spark.read.parquet(f"{root}/outcomes").select(
         "seq", "person_id", "outcome", "reason", "userid", "alert", F.col("batch_id").cast("bigint")
     )
@@ -151,18 +141,20 @@ def rpl_sync_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The prior-learning sync over the activity feed folder, batch by
-    batch, each batch seeing the learner state the previous one wrote."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        prev = _previous_batch(s, root, batch_id)
-        run = sync_runs.RunFolder(s, root, "batch_id", batch_id)
-        sync_runs.run_rpl_sync(
-            _unseen(batch, _earlier(s, root, "outcomes", batch_id, prev)), courses, quizzes, users, _snapshot(s, root, "quiz_state", prev, state), run, now, marker, enabled
-        )
-        _commit(s, root, batch_id)
+    batch, each batch seeing the learner state the previous one left."""
 
-    run_stream(spark, feed_path, f"{root}/_checkpoint", process, files_per_batch=files_per_batch)
+    def process(feed: DataFrame, run: sync_runs.NumberedRun) -> None:
+        done = sync_runs.run_rpl_sync(
+            feed, courses, quizzes, users, run.before("quiz_state"), run, now, marker, enabled, run.before("applied")
+        )
+        decided = done.decisions.select("userid", "criteriaid", "seq")
+        run.apply("applied", decided, decided.withColumn("op", F.lit("update")))
+
+    tables = {
+        "quiz_state": (state, ["id"]),
+        "applied": (spark.createDataFrame([], "userid long, criteriaid long, seq long"), ["userid", "criteriaid"]),
+    }
+    run_stream(spark, feed_path, root, process, tables, files_per_batch=files_per_batch)
     return spark.read.parquet(f"{root}/outcomes").select(
         "seq", "record_id", "outcome", "reason", "userid", "criteriaid", "alert",
         F.col("batch_id").cast("bigint"),
@@ -179,18 +171,22 @@ def supervisor_sync_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Supervisor reconciliation of each batch's newly arrived records
-    against the role snapshot the previous batch wrote; returns the add and
+    against the roles as the previous batch left them; returns the add and
     remove rows with their ``batch_id``."""
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        prev = _previous_batch(s, root, batch_id)
-        run = sync_runs.RunFolder(s, root, "batch_id", batch_id)
-        granted = _earlier(s, root, "position_grants", batch_id, prev)
-        sync_runs.run_supervisor_sync(batch, users, _snapshot(s, root, "role_holders", prev, roles), run, now, granted)
-        _commit(s, root, batch_id)
-
-    run_stream(spark, feed_path, f"{root}/_checkpoint", process, files_per_batch=files_per_batch)
+    def process(feed: DataFrame, run: sync_runs.NumberedRun) -> None:
+        done = sync_runs.run_supervisor_sync(
+            feed, users, run.before("role_holders"), run, now, run.before("positions"), run.before("applied")
+        )
+        run.apply("positions", done.positions, done.positions.withColumn("op", F.lit("insert")))
+        run.apply("applied", done.latest, done.latest.withColumn("op", F.lit("update")))
+
+    tables = {
+        "role_holders": (roles, ["id"]),
+        "positions": (spark.createDataFrame([], "userid long, positionid long, organisationid long"), ["userid"]),
+        "applied": (spark.createDataFrame([], "id string, seq long"), ["id"]),
+    }
+    run_stream(spark, feed_path, root, process, tables, files_per_batch=files_per_batch)
     return (
         spark.read.parquet(f"{root}/ops")
         .where(F.col("op").isin("add", "remove"))

@@ -1,6 +1,7 @@
 """The stream syncs: batch by batch over a feed folder that grows, equal to
 the batch syncs chained over the same batches, and restartable."""
 
+import json
 import uuid
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from markflow import load_tables
 from markflow.plans.sync_runs import RunFolder, run_people_sync, run_rpl_sync
 from markflow.session import work_dir
+from markflow.sources.keyed_tables import KeyedTable
 from markflow.streaming import feeds as streams
 
 CHUNKS = 3
@@ -62,25 +64,57 @@ def test_people_stream_equals_chained_batches(spark, site):
     assert got.count() == site.people_feed.select("seq").distinct().count()
 
 
-def test_people_stream_restarts_without_duplicates(spark, site):
-    chunks = _chunks(site.people_feed)
+def _people(spark, site, feed, root, **more):
+    return streams.people_sync_stream(spark, feed, site.lms_users, site.profile_data, site.role_holders, root, **more)
+
+
+def _supervisors(spark, site, feed, root, **more):
+    return streams.supervisor_sync_stream(spark, feed, site.lms_users, site.role_holders, root, **more)
+
+
+def _credit(spark, site, feed, root, **more):
+    return streams.rpl_sync_stream(spark, feed, site.courses, site.quizzes, site.lms_users, site.quiz_state, root, **more)
+
+
+@pytest.mark.parametrize(
+    "stream, feed, kept",
+    [(_people, "people_feed", "lms_users"), (_supervisors, "people_feed", "role_holders"), (_credit, "activity_feed", "quiz_state")],
+)
+def test_a_stopped_stream_goes_on_where_it_was(spark, site, stream, feed, kept):
+    chunks = _chunks(site.table(feed))
     whole_dir, part_dir = _folder(spark, "feed-whole"), _folder(spark, "feed-part")
     for c in chunks:
         _deliver(c, whole_dir)
     for c in chunks[:2]:
         _deliver(c, part_dir)
-    args = (site.lms_users, site.profile_data, site.role_holders)
-    uninterrupted = streams.people_sync_stream(spark, whole_dir, *args, _folder(spark, "s-whole"), files_per_batch=1)
-
-    root = _folder(spark, "s-restart")
-    streams.people_sync_stream(spark, part_dir, *args, root, files_per_batch=1)
+    whole, stopped = _folder(spark, "s-whole"), _folder(spark, "s-stopped")
+    uninterrupted = stream(spark, site, whole_dir, whole, files_per_batch=1)
+    stream(spark, site, part_dir, stopped, files_per_batch=1)
+    # Records delivered again come with the new ones, in a file of their own.
+    _deliver(chunks[0], part_dir)
     _deliver(chunks[2], part_dir)
-    # Run again on the same stream folder: only the new delivery is read.
-    resumed = streams.people_sync_stream(spark, part_dir, *args, root, files_per_batch=1)
-    cols = ("seq", "outcome", "reason", "userid", "batch_id")
-    assert _rows(resumed, *cols) == _rows(uninterrupted, *cols)
-    final_users = spark.read.parquet(f"{root}/users/batch_id={CHUNKS - 1}")
-    assert final_users.select("id").distinct().count() == final_users.count()
+    resumed = stream(spark, site, part_dir, stopped)
+    cols = [c for c in resumed.columns if c != "batch_id"]
+    assert resumed.count() > 0
+    assert sorted(map(str, resumed.select(*cols).collect())) == sorted(map(str, uninterrupted.select(*cols).collect()))
+    name = "users" if kept == "lms_users" else kept
+    rows = [KeyedTable(site.table(kept), f"{root}/{name}").read(99).drop("timemodified") for root in (whole, stopped)]
+    assert rows[0].count() == rows[1].count() and rows[0].exceptAll(rows[1]).count() == 0
+
+
+def test_a_late_record_does_not_undo_a_newer_one(spark, site):
+    # A made-up person, delivered in the wrong order.
+    def record(seq, first):
+        keys = "id username firstname lastname email mobile landline organisation modified assessorgroup trainingsupervisorid"
+        body = dict.fromkeys(keys.split(), "x") | {"email": "x@example.org", "firstname": first, "agents": []}
+        return spark.createDataFrame([(seq, json.dumps(body))], "seq long, body string").withColumn("received", F.current_timestamp())
+
+    feed, root = _folder(spark, "late-feed"), _folder(spark, "late")
+    for chunk in (record(5, "New"), record(3, "Old"), record(5, "New")):
+        _deliver(chunk.select("seq", "received", "body"), feed)
+        got = _people(spark, site, feed, root)
+    assert _rows(got, "seq", "outcome") == [(3, "superseded"), (5, "created")]
+    assert KeyedTable(site.lms_users, f"{root}/users").read(9).where("idnumber = 'x'").first().firstname == "New"
 
 
 def test_rpl_stream_single_batch_equals_batch_sync(spark, site):
