@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from markflow import config
 from markflow.operators import facts, learners
-from markflow.plans import actions, activity, audits, dashboards, lockouts, national, queues, sync_runs
+from markflow.plans import actions, activity, audits, dashboards, lockouts, national, overnight, queues, sync_runs
 from markflow.plans import people_sync as people_sync_plan
 from markflow.plans import rpl_sync as rpl_sync_plan
 from markflow.plans import supervisor_sync as supervisor_sync_plan
-from markflow.session import work_dir
+from markflow.session import new_run_folder, work_dir
 from markflow.sources import feeds
 from markflow.sources.tables import load_tables
 from markflow.streaming import feeds as stream_feeds
@@ -193,6 +193,7 @@ def _people(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW, s
 
 def _quarantined(spark: SparkSession, job: str, parsed: DataFrame) -> DataFrame:
     run = sync_runs.RunFolder(spark, f"{work_dir(spark)}/{job}", "run", _run_id())
+    parsed = run.write("records", parsed)
     run.write("quarantine", parsed.where(~F.col("valid")))
     return parsed
 
@@ -367,6 +368,14 @@ def sync_outcome_summary(spark: SparkSession, location: str, now: int = config.D
     )
 
 
+def overnight_refresh(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW) -> DataFrame:
+    """Runs the three syncs in turn and shows how the daily checks change. The
+    site's tables stay as they are."""
+    t = _t(spark, location)
+    after = overnight.refresh(t, new_run_folder(spark, "overnight_refresh"), now)
+    return overnight.compare_checks(t, after, now)
+
+
 # Streams ------------------------------------------------------------------------------
 def people_sync_stream(spark: SparkSession, location: str, now: int = config.DEFAULT_NOW) -> DataFrame:
     """The people sync over the feed folder read as a stream, in a fresh

@@ -129,6 +129,16 @@ def position_grants(
     )
 
 
+def position_changes(users: DataFrame, positions: DataFrame) -> DataFrame:
+    """The granted positions as changed rows of the user table."""
+    granted = F.struct("positionid", "organisationid")
+    held = positions.groupBy(F.col("userid").alias("id")).agg(F.collect_set(granted).alias("_granted"))
+    rows = users.join(held, "id").withColumn(
+        "job_assignments", F.concat(F.coalesce("job_assignments", F.array().cast(users.schema["job_assignments"].dataType)), "_granted")
+    )
+    return rows.select(*users.columns, F.lit("update").alias("op"))
+
+
 @dataclass
 class SupervisorSync:
     ops: DataFrame

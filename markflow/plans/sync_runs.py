@@ -15,8 +15,10 @@ joins nor depend on cached blocks an executor may lose.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +49,27 @@ class RunFolder:
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
 
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write tables that don't depend on each other at the same time, so
+        small ones don't wait for one another's last task."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            return dict(zip(tables, pool.map(self.write, tables, tables.values())))
+
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         return self.write(f"_stage/{name}", df)
 
+    def is_done(self) -> bool:
+        """Whether this run has ended, now or in an earlier process."""
+        try:
+            return not self.spark.read.schema("ended boolean").parquet(self.path("done")).isEmpty()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+
+    def end(self) -> None:
+        self.write("done", self.spark.range(1).select(F.lit(True).alias("ended")))
+
     def apply(self, table: str, current: DataFrame, changes: DataFrame) -> DataFrame:
         """Write the whole table as ``changes`` (keyed by ``id``) leave it."""
         return self.write(table, apply_changes(current, changes))
@@ -96,18 +116,21 @@ def run_people_sync(
     supervisor-slot changes, verifier grants, the new profile and role
     snapshots, change events and one outcome per record."""
     r = ps.people_sync(feed, users, profile, roles, now, cfg, stage=run.stage, applied=applied)
-    run.write("quarantine", r.parsed.where(~F.col("valid")))
     new_users = run.apply("users", users.select(*ps.USER_COLUMNS), r.user_changes)
     r.users_after = new_users
-    run.write("id_map_changes", r.id_map)
-    profile_changes = run.write("profile_field_changes", r.profile_changes)
-    slot_writes = run.write("supervisor_slot_writes", r.slot_writes)
-    grants = run.write("verifier_role_grants", r.verifier_grants)
-    new_profile = run.apply("profile_data", profile, ps.profile_row_changes(profile, profile_changes, slot_writes))
-    new_roles = run.apply("role_holders", roles, ps.granted_role_rows(roles, grants, now))
-    events = run.write("events", r.events)
-    outcomes = run.write("outcomes", r.outcomes)
-    return PeopleRun(outcomes, new_users, new_profile, new_roles, events, r.latest.select("person_id", "seq"))
+    done = run.write_all({
+        "quarantine": r.parsed.where(~F.col("valid")),
+        "id_map_changes": r.id_map,
+        "profile_field_changes": r.profile_changes,
+        "supervisor_slot_writes": r.slot_writes,
+        "verifier_role_grants": r.verifier_grants,
+        "events": r.events,
+        "outcomes": r.outcomes,
+    })
+    field_writes = ps.profile_row_changes(profile, done["profile_field_changes"], done["supervisor_slot_writes"])
+    new_profile = run.apply("profile_data", profile, field_writes)
+    new_roles = run.apply("role_holders", roles, ps.granted_role_rows(roles, done["verifier_role_grants"], now))
+    return PeopleRun(done["outcomes"], new_users, new_profile, new_roles, done["events"], r.latest.select("person_id", "seq"))
 
 
 @dataclass
@@ -134,13 +157,15 @@ def run_rpl_sync(
     records, module and criterion completion change tables, credit events,
     the new learner-state snapshot and one outcome per record."""
     r = rs.rpl_sync(feed, courses, quizzes, users, state, now, marker, enabled, stage=run.stage, applied=applied)
-    run.write("quarantine", r.parsed.where(~F.col("valid")))
-    run.write("module_completion_changes", r.module_changes)
-    run.write("criterion_completion_changes", r.criterion_changes)
-    events = run.write("events", r.events)
+    done = run.write_all({
+        "quarantine": r.parsed.where(~F.col("valid")),
+        "module_completion_changes": r.module_changes,
+        "criterion_completion_changes": r.criterion_changes,
+        "events": r.events,
+        "outcomes": r.outcomes,
+    })
     new_state = run.apply("quiz_state", state, r.state_changes)
-    outcomes = run.write("outcomes", r.outcomes)
-    return RplRun(outcomes, r.decisions, new_state, events)
+    return RplRun(done["outcomes"], r.decisions, new_state, done["events"])
 
 
 @dataclass

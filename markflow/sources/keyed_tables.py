@@ -39,6 +39,7 @@ class KeyedTable:
     def __init__(self, first: DataFrame, path: str, keys: Sequence[str] = ("id",), buckets: int = BUCKETS):
         self.first, self.path, self.keys, self.buckets = first, path, list(keys), buckets
         self.spark = first.sparkSession
+        self._marks: set[tuple[int, int]] | None = None
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
@@ -62,14 +63,15 @@ class KeyedTable:
 
     def _bases(self, version: int) -> dict[int, int]:
         """The version at which each bucket was last written whole."""
-        try:
-            found = self.spark.read.schema("bucket int, version int").parquet(f"{self.path}/bases")
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return {}
-        newest = found.where(F.col("version") <= version).groupBy("bucket").agg(F.max("version").alias("version"))
-        return {r.bucket: r.version for r in newest.collect()}
+        if self._marks is None:
+            try:
+                found = self.spark.read.schema("bucket int, version int").parquet(f"{self.path}/bases").collect()
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                found = []
+            self._marks = {(r.version, r.bucket) for r in found}
+        return {bucket: at for at, bucket in sorted(self._marks) if at <= version}
 
     def _base_of_row(self, bases: dict[int, int]) -> Column:
         """The version of a written row's bucket; -1 for one never rewritten."""
@@ -109,6 +111,7 @@ class KeyedTable:
         self._write(self.read(version).where(self._bucket().isin(chosen)), "base", version)
         marks = self.spark.createDataFrame([(b,) for b in chosen], "bucket int")
         marks.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/bases/version={version}")
+        self._marks = (self._marks or set()) | {(version, b) for b in chosen}
 
     def store(self) -> None:
         """Copies the first version, unless an earlier run did."""

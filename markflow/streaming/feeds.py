@@ -19,6 +19,7 @@ finds the same state and replaces its own files, so nothing is written twice.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,22 +49,27 @@ def run_stream(
     feed_path: str,
     root: str,
     process: Callable[[DataFrame, sync_runs.NumberedRun], None],
-    tables: Mapping[str, tuple[DataFrame, Sequence[str]]],
+    tables: Mapping[str, DataFrame],
+    notes: Mapping[str, str],
     schema: StructType = schemas.RAW_FEED,
     files_per_batch: int | None = None,
     once: bool = True,
 ):
     """Read the feed folder as a stream and hand the new records of each
-    micro-batch to ``process``, with the run to read and change ``tables``
-    through (for each its first rows and its keys). They are copied below
-    ``root`` when the stream first starts.
+    micro-batch to ``process``, with the run to read and change tables through:
+    ``tables``, keyed by ``id``, which are copied below ``root`` when the stream
+    first starts, and ``notes``, which start empty and are keyed by all columns of
+    their schema but ``seq``.
 
     With ``once`` it processes what has arrived and stops (``availableNow``),
     as a scheduled job would; otherwise it keeps running and the query is
     returned."""
-    kept = {name: KeyedTable(first, f"{root}/{name}", keys) for name, (first, keys) in tables.items()}
-    for table in kept.values():
-        table.store()
+    kept = {name: KeyedTable(first, f"{root}/{name}") for name, first in tables.items()}
+    with ThreadPoolExecutor(len(kept)) as pool:
+        list(pool.map(KeyedTable.store, kept.values()))
+    for name, columns in notes.items():
+        none = spark.createDataFrame([], columns)
+        kept[name] = KeyedTable(none, f"{root}/{name}", [c for c in none.columns if c != "seq"])
 
     def process_batch(batch: DataFrame, number: int) -> None:
         run = sync_runs.NumberedRun(batch.sparkSession, root, "batch_id", number, kept)
@@ -115,13 +121,9 @@ def people_sync_stream(
         )
         run.apply("applied", done.latest, done.latest.withColumn("op", F.lit("update")))
 
-    tables = {
-        "users": (users, ["id"]),
-        "profile_data": (profile, ["id"]),
-        "role_holders": (roles, ["id"]),
-        "applied": (spark.createDataFrame([], "person_id string, seq long"), ["person_id"]),
-    }
-    run_stream(spark, feed_path, root, process, tables, files_per_batch=files_per_batch)
+    tables = {"users": users, "profile_data": profile, "role_holders": roles}
+    notes = {"applied": "person_id string, seq long"}
+    run_stream(spark, feed_path, root, process, tables, notes, files_per_batch=files_per_batch)
     return spark.read.parquet(f"{root}/outcomes").select(
         "seq", "person_id", "outcome", "reason", "userid", "alert", F.col("batch_id").cast("bigint")
     )
@@ -150,11 +152,8 @@ def rpl_sync_stream(
         decided = done.decisions.select("userid", "criteriaid", "seq")
         run.apply("applied", decided, decided.withColumn("op", F.lit("update")))
 
-    tables = {
-        "quiz_state": (state, ["id"]),
-        "applied": (spark.createDataFrame([], "userid long, criteriaid long, seq long"), ["userid", "criteriaid"]),
-    }
-    run_stream(spark, feed_path, root, process, tables, files_per_batch=files_per_batch)
+    notes = {"applied": "userid long, criteriaid long, seq long"}
+    run_stream(spark, feed_path, root, process, {"quiz_state": state}, notes, files_per_batch=files_per_batch)
     return spark.read.parquet(f"{root}/outcomes").select(
         "seq", "record_id", "outcome", "reason", "userid", "criteriaid", "alert",
         F.col("batch_id").cast("bigint"),
@@ -181,12 +180,8 @@ def supervisor_sync_stream(
         run.apply("positions", done.positions, done.positions.withColumn("op", F.lit("insert")))
         run.apply("applied", done.latest, done.latest.withColumn("op", F.lit("update")))
 
-    tables = {
-        "role_holders": (roles, ["id"]),
-        "positions": (spark.createDataFrame([], "userid long, positionid long, organisationid long"), ["userid"]),
-        "applied": (spark.createDataFrame([], "id string, seq long"), ["id"]),
-    }
-    run_stream(spark, feed_path, root, process, tables, files_per_batch=files_per_batch)
+    notes = {"positions": "userid long, positionid long, organisationid long", "applied": "id string, seq long"}
+    run_stream(spark, feed_path, root, process, {"role_holders": roles}, notes, files_per_batch=files_per_batch)
     return (
         spark.read.parquet(f"{root}/ops")
         .where(F.col("op").isin("add", "remove"))
