@@ -1,12 +1,8 @@
 """Dashboard counts: how many rows each queue or check holds.
 
-A dashboard used to load every report to count its rows. Here each count is
-an aggregate over the report's plan, so column pruning drops the display
-work. The reports are planned together, so Spark reuses the exchanges they
-share; a caller counting repeatedly over one site may persist the
-graded-attempt table with ``Tables.share_attempts`` (measured: no gain for a
-single evaluation, so the job does not). Per-viewer counts of all assessors come from one
-pass each (``groupBy(viewer_id)``), not one query per viewer.
+The assessors' queues are all sets of attempts. One pass over the attempts marks
+each with the reports it belongs to and counts the marks per assessor group and
+course; the few counts are then routed to the assessors.
 """
 
 from __future__ import annotations
@@ -15,10 +11,16 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from markflow import config
+from markflow.functions.columns import group_code
+from markflow.functions.predicates import newer_than, not_demo_name
+from markflow.operators.facts import attempt_state
+from markflow.operators.learners import learner_group, learner_programmes
+from markflow.operators.routing import route_to_assessors, rules_frame
 from markflow.plans import audits, lockouts, national, queues
+from markflow.plans.common import group_is, real_learner
+from markflow.sources.storage import cut_lineage
 
 VIEWER_REPORTS = (
     "first_attempt_queue",
@@ -46,9 +48,66 @@ def _count(df: DataFrame, report: str) -> DataFrame:
     )
 
 
-def _per_viewer(df: DataFrame, report: str) -> DataFrame:
-    return df.groupBy("viewer_id").agg(F.count(F.lit(1)).alias("rows")).select(
-        "viewer_id", F.lit(report).alias("report"), "rows"
+def _learners(t) -> DataFrame:
+    """One row per user with all that the reports ask of a learner."""
+    programmes = learner_programmes(t).groupBy("userid").agg(
+        F.collect_set(F.struct("programme", "curriculum")).alias("programmes")
+    )
+    users = t.lms_users.select(F.col("id").alias("userid"), "firstname", "suspended", "enrolments")
+    return users.join(learner_group(t), "userid", "left").join(programmes, "userid")
+
+
+def _markers(t, viewers: list[int], now: int) -> DataFrame:
+    """Which of ``viewers`` wrote a grade for a learner's item in a second."""
+    written = t.grade_history.where(
+        F.col("usermodified").isin(viewers) & newer_than("timemodified", now, config.MARKED_WINDOW)
+    )
+    return written.groupBy(F.col("itemid").alias("gradeitemid"), "userid", "timemodified").agg(
+        F.collect_set("usermodified").alias("markers")
+    )
+
+
+def report_marks(t, viewers: list[int], now: int = config.DEFAULT_NOW) -> DataFrame:
+    """How many rows each report has per assessor group and course (and per
+    marker, for what was marked recently). Attempts are read once; the marks are
+    counted before the shuffle."""
+    rows = attempt_state(t, require_grade=False).join(_learners(t), "userid").join(
+        _markers(t, viewers, now), ["gradeitemid", "userid", "timemodified"], "left"
+    )
+    named = F.filter("programmes", lambda p: p["programme"].isNotNull())
+    real = F.filter(named, lambda p: p["programme"] != config.DEMO_PROGRAMME)
+    teaches = lambda p: F.array_contains(p["curriculum"], F.col("course_id"))
+    names = lambda programmes: F.size(F.array_distinct(F.transform(programmes, lambda p: p["programme"])))
+    enrolled = F.array_min(
+        F.transform(F.filter("enrolments", lambda e: e["courseid"] == F.col("course_id")), lambda e: e["status"])
+    ) == 0
+    has_group, has_name = group_code("group_text").isNotNull(), F.size(named) > 0
+    backlog = queues.first_awaits_marking(now, config.BACKLOG_WINDOW)
+    active = (F.col("suspended") == 0) & F.col("has_grade")
+    one = F.lit(1)
+    # Rows per attempt; a report that shows the programme has one for each name.
+    rows_of = {
+        "first_attempt_queue": (active & has_name & has_group & queues.first_awaits_marking(now, config.QUEUE_WINDOW), one),
+        "resit_queue": (active & has_name & has_group & queues.resit_awaits_marking(now, config.QUEUE_WINDOW), one),
+        "first_attempt_backlog": (active & has_name & queues.in_assessor_group() & backlog, one),
+        "recently_marked": (
+            F.col("markers").isNotNull() & F.col("group_text").isNotNull() & queues.was_marked(now, config.MARKED_WINDOW), one,
+        ),
+        "national_queue": (active & real_learner() & group_is(config.NATIONAL_GROUP) & national.is_open(), names(named)),
+        "locked_out": (active & not_demo_name() & enrolled & lockouts.is_locked_out() & F.exists(real, teaches), one),
+        "locked_on_hold": (active & real_learner() & enrolled & lockouts.is_locked_on_hold() & (F.size(real) > 0), one),
+        "missing_overrides": (active & real_learner() & national.lacks_override(), names(F.filter(named, teaches))),
+    }
+    marks = [F.when(belongs, F.struct(F.lit(r).alias("report"), n.alias("rows"))) for r, (belongs, n) in rows_of.items()]
+    marked = rows.select(
+        "course_id", "markers", group_code("group_text").alias("group_num"), F.upper(F.trim("group_text")).alias("group_key"),
+        F.explode(F.array_compact(F.array(*marks))).alias("mark"),
+    )
+    marker = F.when(F.col("mark.report") == "recently_marked", F.col("markers")).otherwise(F.array(F.lit(None).cast("bigint")))
+    return (
+        marked.select("mark.*", "course_id", "group_num", "group_key", F.explode(marker).alias("marker"))
+        .groupBy("report", "course_id", "group_num", "group_key", "marker")
+        .agg(F.sum("rows").alias("rows"))
     )
 
 
@@ -63,53 +122,32 @@ def assessor_dashboard_counts(
     same for every viewer; the backlog count is the viewer's own group.
     """
     viewers = list(viewers)
-    first = queues.first_attempt_queue(t, now).where(F.col("viewer_id").isin(viewers))
-    resit = queues.resit_queue(t, now).where(F.col("viewer_id").isin(viewers))
-    marked = queues.marked_by(t, viewers, now)
-    backlog = queues.first_attempt_backlog(t, now).select(
-        F.upper(F.trim("group_code")).alias("_group")
+    marks = cut_lineage(report_marks(t, viewers, now))
+    routed = marks.where(F.col("report").isin("first_attempt_queue", "resit_queue")).withColumn(
+        "mark", F.struct("report", "course_id", "group_key")
     )
+    queued = route_to_assessors(routed, rules_frame(t.spark), key="mark").select("viewer_id", "report", "rows")
     group_of_viewer = t.spark.createDataFrame(
         [(v, f"{config.GROUP_PREFIX} {v:02d}".upper()) for v in viewers],
-        "viewer_id bigint, _group string",
-    )
-    backlog_counts = (
-        backlog.groupBy("_group")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .join(F.broadcast(group_of_viewer), "_group")
-        .select("viewer_id", F.lit("first_attempt_backlog").alias("report"), "rows")
-    )
-    per_viewer = (
-        _per_viewer(first, "first_attempt_queue")
-        .unionByName(_per_viewer(resit, "resit_queue"))
-        .unionByName(_per_viewer(marked, "recently_marked"))
-        .unionByName(backlog_counts)
+        "viewer_id bigint, group_key string",
     )
-    shared = (
-        _count(national.national_queue(t, now), "national_queue")
-        .unionByName(_count(lockouts.locked_out(t, now), "locked_out"))
-        .unionByName(_count(lockouts.locked_on_hold(t), "locked_on_hold"))
-        .unionByName(_count(national.missing_overrides(t), "missing_overrides"))
-        .withColumnRenamed("rows", "shared_rows")
+    backlog = marks.where("report = 'first_attempt_backlog'").join(F.broadcast(group_of_viewer), "group_key")
+    marked = marks.where("report = 'recently_marked'").withColumnRenamed("marker", "viewer_id")
+    own = queued.unionByName(backlog.select("viewer_id", "report", "rows")).unionByName(
+        marked.select("viewer_id", "report", "rows")
     )
+    shared = marks.where(F.col("report").isin("national_queue", "locked_out", "locked_on_hold", "missing_overrides"))
     # Every (viewer, report) pair appears, so an empty queue shows as 0.
     skeleton = t.spark.createDataFrame(
-        [(v, r) for v in viewers for r in VIEWER_REPORTS],
-        StructType(
-            [StructField("viewer_id", LongType(), False), StructField("report", StringType(), False)]
-        ),
+        [(v, r) for v in viewers for r in VIEWER_REPORTS], "viewer_id bigint, report string"
     )
-    out = (
-        skeleton.join(per_viewer, ["viewer_id", "report"], "left")
-        .join(F.broadcast(shared), "report", "left")
-        .select(
-            "viewer_id",
-            "report",
-            F.coalesce("rows", "shared_rows", F.lit(0)).cast("bigint").alias("rows"),
-        )
+    return (
+        skeleton.join(own.groupBy("viewer_id", "report").agg(F.sum("rows").alias("rows")), ["viewer_id", "report"], "left")
+        .join(shared.groupBy("report").agg(F.sum("rows").alias("shared_rows")), "report", "left")
+        .select("viewer_id", "report", F.coalesce("rows", "shared_rows", F.lit(0)).cast("bigint").alias("rows"))
         .withColumn("empty", F.col("rows") == 0)
+        .orderBy("viewer_id", "report")
     )
-    return out.orderBy("viewer_id", "report")
 
 
 def daily_check_counts(t, now: int = config.DEFAULT_NOW) -> DataFrame:
