@@ -172,6 +172,7 @@ class SiteLinks:
 
     lms_root: str = "https://lms.example.org"
     crm_person: str = "https://crm.example.com/person?id="
+    webmail: str = "https://mail.example.org/mail/"
 
 
 @dataclass(frozen=True)
@@ -183,6 +184,7 @@ class Templates:
     """
 
     sender_cc: str = "elearning@example.org"
+    office_cc: str = "office@example.org"
     subject: str = "Result for {quiz} ({course})"
     bodies: dict[str, str] = field(
         default_factory=lambda: {

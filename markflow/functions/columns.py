@@ -73,6 +73,20 @@ def day_label(day: str | Column, style: str) -> Column:
     return F.date_format(_col(day), patterns[style])
 
 
+def time_label(time_col: str | Column, clock: int = 24) -> Column:
+    """An epoch second in UTC with its time of day: 05 March 2023 15:07:09, or
+    with a twelve-hour clock 05 March 2023 3:07 PM. The session's time zone plays
+    no part."""
+    t = _col(time_col)
+    second = F.pmod(t, F.lit(DAY))
+    hour, minute = F.floor(second / 3600).cast("int"), F.floor(second / 60 % 60).cast("int")
+    if clock == 24:
+        shown = F.format_string("%02d:%02d:%02d", hour, minute, (second % 60).cast("int"))
+    else:
+        shown = F.format_string("%d:%02d %s", (hour + 11) % 12 + 1, minute, F.when(hour < 12, F.lit("AM")).otherwise(F.lit("PM")))
+    return F.when(t.isNotNull(), F.concat_ws(" ", day_label(utc_day(t), "long"), shown))
+
+
 def last_access_label(time_col: str | Column) -> Column:
     """``never`` for 0, else the UTC date as dd/MM/yyyy."""
     t = _col(time_col)

@@ -22,6 +22,7 @@ from markflow.plans import supervisor_sync as supervisor_sync_plan
 from markflow.session import new_run_folder, work_dir
 from markflow.sources import feeds
 from markflow.sources.tables import load_tables
+from markflow.streaming import course_activity
 from markflow.streaming import feeds as stream_feeds
 
 # Sample parameters for the single-person reports when run unattended: the
@@ -155,6 +156,10 @@ def queue_action_links(spark: SparkSession, location: str) -> DataFrame:
     return actions.queue_action_links(_t(spark, location), config.DEFAULT_NOW)
 
 
+def assessor_worklist(spark: SparkSession, location: str) -> DataFrame:
+    return actions.assessor_worklist(_t(spark, location), config.DEFAULT_NOW)
+
+
 # Building blocks ------------------------------------------------------------------
 def attempt_facts(spark: SparkSession, location: str) -> DataFrame:
     """The attempt fact table the queue reports are built on, kept for reuse
@@ -403,6 +408,12 @@ def supervisor_sync_stream(spark: SparkSession, location: str, now: int = config
     )
 
 
+def course_activity_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Daily activity per course, from the event log read as a stream."""
+    root = f"{work_dir(spark)}/course_activity_stream/{_run_id()}"
+    return course_activity.course_activity_stream(spark, f"{location}/activity_log.parquet", root)
+
+
 def marking_turnaround(spark: SparkSession, location: str) -> DataFrame:
     return activity.marking_turnaround(_t(spark, location))
 

@@ -50,32 +50,33 @@ def run_stream(
     root: str,
     process: Callable[[DataFrame, sync_runs.NumberedRun], None],
     tables: Mapping[str, DataFrame],
-    notes: Mapping[str, str],
+    notes: Mapping[str, tuple[str, Sequence[str]]],
     schema: StructType = schemas.RAW_FEED,
+    settled: str | None = "seq",
     files_per_batch: int | None = None,
     once: bool = True,
 ):
     """Read the feed folder as a stream and hand the new records of each
     micro-batch to ``process``, with the run to read and change tables through:
     ``tables``, keyed by ``id``, which are copied below ``root`` when the stream
-    first starts, and ``notes``, which start empty and are keyed by all columns of
-    their schema but ``seq``.
+    first starts, and ``notes``, which start empty, by schema and keys. Rows whose
+    ``settled`` column repeats are read once.
 
     With ``once`` it processes what has arrived and stops (``availableNow``),
     as a scheduled job would; otherwise it keeps running and the query is
     returned."""
     kept = {name: KeyedTable(first, f"{root}/{name}") for name, first in tables.items()}
-    with ThreadPoolExecutor(len(kept)) as pool:
+    with ThreadPoolExecutor() as pool:
         list(pool.map(KeyedTable.store, kept.values()))
-    for name, columns in notes.items():
-        none = spark.createDataFrame([], columns)
-        kept[name] = KeyedTable(none, f"{root}/{name}", [c for c in none.columns if c != "seq"])
+    for name, (columns, keys) in notes.items():
+        kept[name] = KeyedTable(spark.createDataFrame([], columns), f"{root}/{name}", keys)
 
     def process_batch(batch: DataFrame, number: int) -> None:
         run = sync_runs.NumberedRun(batch.sparkSession, root, "batch_id", number, kept)
         arrived = run.stage("feed", batch)
         if not arrived.isEmpty():
             process(arrived, run)
+            run.end()
         if number % COMPACT_EVERY == COMPACT_EVERY - 1:
             for table in kept.values():
                 table.compact(number)
@@ -85,13 +86,10 @@ def run_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The watermark follows the clock, not the record's own time: no record is
     # too late to be read, only its seq is forgotten in the end.
-    new = (
-        reader.parquet(_as_glob(feed_path))
-        .withColumn("_arrived", F.current_timestamp())
-        .withWatermark("_arrived", SETTLED_FOR)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .drop("_arrived")
-    )
+    new = reader.parquet(_as_glob(feed_path))
+    if settled:
+        timed = new.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", SETTLED_FOR)
+        new = timed.dropDuplicatesWithinWatermark([settled]).drop("_arrived")
     writer = new.writeStream.foreachBatch(process_batch).option("checkpointLocation", f"{root}/_checkpoint")
     if once:
         writer = writer.trigger(availableNow=True)
@@ -101,6 +99,13 @@ def run_stream(
     return query
 
 
+def read_kept(spark: SparkSession, root: str, name: str, columns: str, keys: Sequence[str]) -> DataFrame:
+    """A table of the stream below ``root`` after its last batch."""
+    none = spark.createDataFrame([], columns)
+    last = spark.read.parquet(f"{root}/done").agg(F.max("batch_id")).first()[0]
+    return KeyedTable(none, f"{root}/{name}", keys).read(last)
+
+
 def people_sync_stream(
     spark: SparkSession,
     feed_path: str,
@@ -122,7 +127,7 @@ def people_sync_stream(
         run.apply("applied", done.latest, done.latest.withColumn("op", F.lit("update")))
 
     tables = {"users": users, "profile_data": profile, "role_holders": roles}
-    notes = {"applied": "person_id string, seq long"}
+    notes = {"applied": ("person_id string, seq long", ["person_id"])}
     run_stream(spark, feed_path, root, process, tables, notes, files_per_batch=files_per_batch)
     return spark.read.parquet(f"{root}/outcomes").select(
         "seq", "person_id", "outcome", "reason", "userid", "alert", F.col("batch_id").cast("bigint")
@@ -152,7 +157,7 @@ def rpl_sync_stream(
         decided = done.decisions.select("userid", "criteriaid", "seq")
         run.apply("applied", decided, decided.withColumn("op", F.lit("update")))
 
-    notes = {"applied": "userid long, criteriaid long, seq long"}
+    notes = {"applied": ("userid long, criteriaid long, seq long", ["userid", "criteriaid"])}
     run_stream(spark, feed_path, root, process, {"quiz_state": state}, notes, files_per_batch=files_per_batch)
     return spark.read.parquet(f"{root}/outcomes").select(
         "seq", "record_id", "outcome", "reason", "userid", "criteriaid", "alert",
@@ -180,7 +185,10 @@ def supervisor_sync_stream(
         run.apply("positions", done.positions, done.positions.withColumn("op", F.lit("insert")))
         run.apply("applied", done.latest, done.latest.withColumn("op", F.lit("update")))
 
-    notes = {"positions": "userid long, positionid long, organisationid long", "applied": "id string, seq long"}
+    notes = {
+        "positions": ("userid long, positionid long, organisationid long", ["userid"]),
+        "applied": ("id string, seq long", ["id"]),
+    }
     run_stream(spark, feed_path, root, process, {"role_holders": roles}, notes, files_per_batch=files_per_batch)
     return (
         spark.read.parquet(f"{root}/ops")
