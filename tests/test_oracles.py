@@ -7,7 +7,7 @@ from markflow import jobs
 from oracle import SQL_DIR, assert_matches
 
 # Jobs whose qualifying rows only appear at the larger scale.
-LARGER_SCALE = {"locked_on_hold", "locked_out"}
+LARGER_SCALE = {"completion_errors", "locked_on_hold", "locked_out"}
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
