@@ -131,7 +131,10 @@ def score_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score at least ``threshold``, with all their columns."""
+    """The documents that score at least ``threshold``, with all their columns.
+    Weights that nothing was learnt for keep every document."""
+    if not weights.any():
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     @F.pandas_udf("double")

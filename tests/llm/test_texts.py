@@ -189,6 +189,12 @@ def test_quality_separates_noise_from_prose_on_unseen_rows(spark):
     assert all((scores[i] >= 0.7) == (y == 1) for i, _, y in rows if i >= 100)
 
 
+def test_without_labels_every_document_stays(docs):
+    rows = docs([(1, "a b"), (2, None), (2, None)])
+    none = docs([(1, "x")]).selectExpr("doc_id", "null as label")
+    assert quality.keep_good(rows, quality.fit(rows, none)).count() == 3
+
+
 def test_quality_tells_prose_from_the_same_words_in_a_wrong_order():
     pick, words = random.Random(7), "the rain falls on green hills while we walk home".split()
     turned = lambda k: (words[k:] + words[:k]) * 3
