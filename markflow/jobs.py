@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from markflow import config
 from markflow.operators import facts, learners
-from markflow.plans import actions, activity, audits, dashboards, lockouts, national, overnight, queues, sync_runs
+from markflow.plans import (
+    actions, activity, audits, dashboards, employers, history, lockouts, national, overnight, queues, supervision, sync_runs,
+)
 from markflow.plans import people_sync as people_sync_plan
 from markflow.plans import rpl_sync as rpl_sync_plan
 from markflow.plans import supervisor_sync as supervisor_sync_plan
 from markflow.session import new_run_folder, work_dir
-from markflow.sources import feeds
+from markflow.sources import bucketed, feeds
 from markflow.sources.tables import load_tables
 from markflow.streaming import course_activity
 from markflow.streaming import feeds as stream_feeds
@@ -162,9 +164,10 @@ def assessor_worklist(spark: SparkSession, location: str) -> DataFrame:
 
 # Building blocks ------------------------------------------------------------------
 def attempt_facts(spark: SparkSession, location: str) -> DataFrame:
-    """The attempt fact table the queue reports are built on, kept for reuse
-    by the session."""
-    return facts.attempt_facts(_t(spark, location)).persist()
+    """The attempt fact table the queue reports are built on. Its two growing
+    tables are stored in buckets on the way; reports on the tables that
+    ``bucketed.open_stored`` gives for the same folder join them without a shuffle."""
+    return facts.attempt_facts(bucketed.store(_t(spark, location), new_run_folder(spark, "attempt_facts")))
 
 
 def learner_attributes(spark: SparkSession, location: str) -> DataFrame:
@@ -414,6 +417,18 @@ def course_activity_stream(spark: SparkSession, location: str) -> DataFrame:
     return course_activity.course_activity_stream(spark, f"{location}/activity_log.parquet", root)
 
 
+def employer_progress(spark: SparkSession, location: str) -> DataFrame:
+    return employers.employer_progress(_t(spark, location))
+
+
+def person_history(spark: SparkSession, location: str) -> DataFrame:
+    return history.person_history(_t(spark, location).people_feed)
+
+
+def supervision_reach(spark: SparkSession, location: str) -> DataFrame:
+    return supervision.supervision_reach(_t(spark, location).role_holders)
+
+
 def marking_turnaround(spark: SparkSession, location: str) -> DataFrame:
     return activity.marking_turnaround(_t(spark, location))
 

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from markflow import config
 
 
-def quiz_catalogue(t) -> DataFrame:
-    """Quiz, its course and category: one row per quiz."""
+def with_quiz(t, rows: DataFrame) -> DataFrame:
+    """``rows`` with the quiz, course and category of their ``quiz``. The two
+    catalogue tables are joined one after the other: Spark knows the size of each
+    and broadcasts it, but overrates the size of their join and would shuffle
+    ``rows`` to meet that."""
     q = t.quizzes.select(
         F.col("id").alias("quiz"),
         F.col("course").alias("course_id"),
@@ -34,7 +37,7 @@ def quiz_catalogue(t) -> DataFrame:
         F.col("fullname").alias("course_name"),
         F.col("shortname").alias("course_shortname"),
     )
-    return q.join(c, "course_id", "inner")
+    return rows.join(q, "quiz", "inner").join(c, "course_id", "inner")
 
 
 def learner_quiz_state(t) -> DataFrame:
@@ -71,7 +74,7 @@ def attempt_rows(t) -> DataFrame:
         "timemodified",
         "sumgrades",
     )
-    return a.join(quiz_catalogue(t), "quiz", "inner")
+    return with_quiz(t, a)
 
 
 def attempt_state(t, require_grade: bool = True) -> DataFrame:

@@ -32,7 +32,6 @@ class Tables:
         self.spark = spark
         self.location = location.rstrip("/") if location else None
         self._overrides: dict[str, DataFrame] = dict(overrides or {})
-        self._facts: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         if name in self._overrides:
@@ -52,33 +51,12 @@ class Tables:
             return self.table(name)
         raise AttributeError(name)
 
-    # Shared graded-attempt table ------------------------------------
     def graded_attempts(self) -> DataFrame:
-        """Attempts with quiz, course and a grade record, persisted once
-        reuse was asked for with :meth:`share_attempts`."""
-        if self._facts is not None:
-            return self._facts
+        """Attempts with quiz, course and a grade record."""
         from markflow.operators.facts import attempt_state
 
         return attempt_state(self, require_grade=True)
 
-    def share_attempts(self) -> "Tables":
-        """Persist the graded-attempt table so several reports read it once.
-
-        Cached blocks lost with an executor are rebuilt from lineage, so
-        results stay whole.
-        """
-        from markflow.operators.facts import attempt_state
-
-        if self._facts is None:
-            self._facts = attempt_state(self, require_grade=True).persist()
-        return self
-
-    def release(self) -> None:
-        if self._facts is not None:
-            self._facts.unpersist()
-            self._facts = None
-
 
 def load_tables(spark: SparkSession, location: str, **overrides: DataFrame) -> Tables:
     """Tables of the site stored under ``location``."""
