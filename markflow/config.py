@@ -193,7 +193,7 @@ class Templates:
                 "towards {course}. See the comments here: {review_url}"
             ),
             "fail": (
-                "Dear {firstname}\n\n{quiz} is not complete yet. Read the comments "
+                "Dear {firstname}\n\n{quiz} in {course} is not complete yet. Read the comments "
                 "at {review_url}, then open the quiz again and extend the "
                 "answers they name."
             ),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from markflow import config
 from markflow.operators import facts, learners
 from markflow.plans import (
-    actions, activity, audits, dashboards, employers, history, lockouts, national, overnight, queues, supervision, sync_runs,
+    actions, activity, audits, dashboards, employers, history, lockouts, lookalikes, national, overnight, queues, supervision, sync_runs,
 )
 from markflow.plans import people_sync as people_sync_plan
 from markflow.plans import rpl_sync as rpl_sync_plan
@@ -417,6 +417,11 @@ def course_activity_stream(spark: SparkSession, location: str) -> DataFrame:
     return course_activity.course_activity_stream(spark, f"{location}/activity_log.parquet", root)
 
 
+def new_account_lookalikes(spark: SparkSession, location: str) -> DataFrame:
+    new = _people(spark, location).validation.where("valid")
+    return lookalikes.new_account_lookalikes(new, _t(spark, location).lms_users)
+
+
 def employer_progress(spark: SparkSession, location: str) -> DataFrame:
     return employers.employer_progress(_t(spark, location))
 

@@ -538,7 +538,8 @@ class PeopleSync:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return self.stage("parsed", parse_people(self.feed))
+        """A caller that makes several tables of these sets them to a stored copy."""
+        return parse_people(self.feed)
 
     @cached_property
     def normalised(self) -> DataFrame:

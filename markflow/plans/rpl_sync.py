@@ -260,7 +260,8 @@ class RplSync:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return self.stage("parsed", parse_activities(self.feed).dropDuplicates(["seq"]))
+        """A caller that makes several tables of these sets them to a stored copy."""
+        return parse_activities(self.feed).dropDuplicates(["seq"])
 
     @cached_property
     def resolved_all(self) -> DataFrame:

@@ -116,6 +116,7 @@ def run_people_sync(
     supervisor-slot changes, verifier grants, the new profile and role
     snapshots, change events and one outcome per record."""
     r = ps.people_sync(feed, users, profile, roles, now, cfg, stage=run.stage, applied=applied)
+    r.parsed = run.stage("parsed", r.parsed)
     new_users = run.apply("users", users.select(*ps.USER_COLUMNS), r.user_changes)
     r.users_after = new_users
     done = run.write_all({
@@ -157,6 +158,7 @@ def run_rpl_sync(
     records, module and criterion completion change tables, credit events,
     the new learner-state snapshot and one outcome per record."""
     r = rs.rpl_sync(feed, courses, quizzes, users, state, now, marker, enabled, stage=run.stage, applied=applied)
+    r.parsed = run.stage("parsed", r.parsed)
     done = run.write_all({
         "quarantine": r.parsed.where(~F.col("valid")),
         "module_completion_changes": r.module_changes,

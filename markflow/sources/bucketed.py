@@ -7,6 +7,7 @@ alike, their buckets meet without a shuffle, in every report that reads them.
 from __future__ import annotations
 
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,8 @@ from markflow.sources.tables import Tables
 
 PAIR = ("userid", "quiz")
 STORED = ("attempts", "quiz_state")
-BUCKETS = 64
+# Of a large site: so many that a bucket of each table fits in a task's memory.
+BUCKETS = 16
 
 
 def _table_name(path: str) -> str:
@@ -24,10 +26,14 @@ def _table_name(path: str) -> str:
 def store(t: Tables, folder: str, buckets: int = BUCKETS) -> Tables:
     """Writes both tables below ``folder`` (a new one on storage that all
     executors reach) and returns the site's tables reading them from there."""
-    for name in STORED:
+
+    def write(name: str) -> None:
         path = f"{folder}/{name}"
         rows = t.table(name).repartition(buckets, *PAIR)
         rows.write.option("path", path).bucketBy(buckets, *PAIR).sortBy(*PAIR).saveAsTable(_table_name(path))
+
+    with ThreadPoolExecutor(len(STORED)) as pool:
+        list(pool.map(write, STORED))
     return t.with_tables(**{name: t.spark.table(_table_name(f"{folder}/{name}")) for name in STORED})
 
 

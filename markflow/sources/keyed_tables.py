@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from markflow.operators.relational import latest_per_key
 from markflow.sources.sinks import apply_changes
 
-BUCKETS = 32
+BUCKETS = 16
 # A bucket is written anew when its changes reach this share of its rows, or
 # when so many versions have gone by.
 MOST_CHANGES = 0.25

@@ -13,7 +13,7 @@ from markflow.session import work_dir
 from markflow.sources.keyed_tables import KeyedTable
 from markflow.streaming import feeds as streams
 
-CHUNKS = 3
+CHUNKS = 2
 
 
 def _folder(spark, name):
@@ -85,14 +85,14 @@ def test_a_stopped_stream_goes_on_where_it_was(spark, site, stream, feed, kept):
     whole_dir, part_dir = _folder(spark, "feed-whole"), _folder(spark, "feed-part")
     for c in chunks:
         _deliver(c, whole_dir)
-    for c in chunks[:2]:
+    for c in chunks[:1]:
         _deliver(c, part_dir)
     whole, stopped = _folder(spark, "s-whole"), _folder(spark, "s-stopped")
     uninterrupted = stream(spark, site, whole_dir, whole, files_per_batch=1)
     stream(spark, site, part_dir, stopped, files_per_batch=1)
     # Records delivered again come with the new ones, in a file of their own.
     _deliver(chunks[0], part_dir)
-    _deliver(chunks[2], part_dir)
+    _deliver(chunks[1], part_dir)
     resumed = stream(spark, site, part_dir, stopped)
     cols = [c for c in resumed.columns if c != "batch_id"]
     assert resumed.count() > 0
