@@ -16,9 +16,11 @@ import unicodedata
 import numpy as np
 import regex
 
-from markflow.llm.words import find_words
+from markflow.llm.words import find_words, in_parts
 
 _WORD_END = "</w>"
+#: Characters whose words are in memory at once.
+_PART = 1 << 22
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
 _OTHER_SPACE = regex.compile(r"[^\S\n]")
 
@@ -56,6 +58,11 @@ class WordCodec:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of ``texts`` one after another, and each text's bounds."""
+        parts = [self._encode_part(texts[part]) for part in in_parts(texts, _PART)]
+        sizes = [np.diff(bounds) for _, bounds in parts]
+        return np.concatenate([np.empty(0, "<u4"), *(ids for ids, _ in parts)]), np.cumsum(np.concatenate([[0], *sizes]).astype(np.int64))
+
+    def _encode_part(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = find_words(texts)
         if not len(found.hashes):
             return np.empty(0, "<u4"), np.zeros(len(found.bounds), np.int64)
