@@ -72,9 +72,10 @@ def train(rows: Iterator[tuple[str, int]], epochs: int = 4, alpha: float = 0.3,
     for text, label in rows:
         bins, _ = features([text])
         where, counts = np.unique(bins, return_counts=True)
-        examples.append((np.append(where, BINS), np.append(counts * (SCALE / max(len(bins), 1)), 1.0), label))
+        examples.append((where.astype(np.int32), counts.astype(np.int32), SCALE / max(len(bins), 1), label))
     for _ in range(epochs):
-        for where, x, label in examples:
+        for where, counts, share, label in examples:
+            where, x = np.append(where, BINS), np.append(counts * share, 1.0)
             w = weights(where)
             g = (1.0 / (1.0 + np.exp(-np.clip(w @ x, -35, 35))) - label) * x
             z[where] += g - (np.sqrt(n[where] + g * g) - np.sqrt(n[where])) / alpha * w
