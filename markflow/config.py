@@ -24,6 +24,9 @@ OVERDUE_AFTER = 604800  # seven days to mark an attempt
 # can be pushed to the scan: floor((now - t + 43200) / 86400) < 365.
 LOG_WINDOW = 365 * DAY - HALF_DAY
 
+# The pass chances of attempts are told from 60 days before DEFAULT_NOW on.
+CHANCES_FROM = DEFAULT_NOW - 60 * DAY
+
 # Full marks of a final grade.
 FULL_GRADE = 10
 

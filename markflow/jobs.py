@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from markflow import config
 from markflow.operators import facts, learners
 from markflow.plans import (
-    actions, activity, audits, dashboards, employers, history, lockouts, lookalikes, national, overnight, queues, supervision, sync_runs,
+    actions, activity, audits, chances, dashboards, employers, history, lockouts, lookalikes, national, overnight, queues, severity, supervision, sync_runs,
 )
 from markflow.plans import people_sync as people_sync_plan
 from markflow.plans import rpl_sync as rpl_sync_plan
@@ -438,6 +438,14 @@ def marking_turnaround(spark: SparkSession, location: str) -> DataFrame:
     return activity.marking_turnaround(_t(spark, location))
 
 
+def assessor_severity(spark: SparkSession, location: str) -> DataFrame:
+    return severity.assessor_severity(_t(spark, location))
+
+
+def pass_chances(spark: SparkSession, location: str) -> DataFrame:
+    return chances.pass_chances(_t(spark, location), config.CHANCES_FROM)
+
+
 def assessor_errors_by_group(spark: SparkSession, location: str) -> DataFrame:
     return audits.assessor_errors_by_group(_t(spark, location))
 
