@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markflow.llm.blocks import BLOCK, in_blocks
@@ -34,7 +34,7 @@ ORDER = 3
 BLOCK_BYTES = 8 << 20
 #: Characters whose arcs are in memory at once.
 _PART = 1 << 17
-END, ROOT = np.uint64(0x656E64), np.uint64(0x726F6F74)
+END = np.uint64(0x656E64)
 
 _SCORES = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -73,31 +73,113 @@ def _find_runs(tokens: np.ndarray, bounds: np.ndarray, learnt: np.ndarray, lengt
     return _Runs(keys[starts], at[starts], counts, number)
 
 
-def _column(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return table[name].to_numpy().astype(np.int64, copy=False).view(np.uint64) if kind is np.uint64 else table[name].to_numpy()
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed by byte planes: of small ones little is left."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each of ``wanted`` its place in the sorted ``keys``, and if it is there."""
-    place = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-    return place, keys[place] == wanted if len(keys) else np.zeros(len(wanted), dtype=bool)
+def _unpack(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * size, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<u8").ravel().astype(np.int64)
 
 
-def _count_runs(table: pa.Table) -> pa.Table:
-    """All runs of a block, by the states whose arcs they are."""
+class _Sums(NamedTuple):
+    """How blocks add up numbers that they hold under the same keys.
+
+    A block sends sorted keys as their differences, in one row for each range of
+    hashes that it has, and gets its reply in the same order, without keys. Single words
+    have whole hashes. Longer runs have ``bits`` of them, which grow with the corpus:
+    about one run in 100,000 shares its numbers with another at every size."""
+
+    ranges: int
+    bits: int
+
+    def send(self, block: int, length: int, keys: np.ndarray, values: np.ndarray) -> list[dict]:
+        ranges = ((keys >> np.uint64(32)) * np.uint64(self.ranges)) >> np.uint64(32)
+        edges = [0, *(np.flatnonzero(np.diff(ranges)) + 1).tolist(), len(keys)] if len(keys) else [0]
+        short = keys >> np.uint64(0 if length < 2 else 64 - self.bits)
+        return [
+            {BLOCK: block, "length": length, "range": int(ranges[i]), "size": j - i,
+             "keys": _pack(np.diff(short[i:j], prepend=np.uint64(0))), "values": _pack(values[i:j])}
+            for i, j in zip(edges, edges[1:])
+        ]
+
+
+_SENT = pa.schema([(BLOCK, pa.int32()), ("length", pa.int32()), ("range", pa.int64()), ("size", pa.int64()), ("keys", pa.binary()), ("values", pa.binary())])
+_SENT_SQL = f"{BLOCK} int, length int, range long, size long, keys binary, values binary"
+_REPLY_SQL = f"{BLOCK} int, length int, range long, size long, followers boolean, reply binary"
+#: Flags in the lowest bits of a reply: the block is the first that learnt the key; others sent it, too.
+_FIRST, _SHARED = 1, 2
+
+
+def _add_up(sent: pa.Table, followers: bool) -> pa.Table:
+    """Replies to all rows of one range: what the other blocks hold under each key."""
+    sent = sent.sort_by(BLOCK)  # a task that runs again must name the same first block
+    sizes = sent["size"].to_pylist()
+    keys = np.concatenate([np.cumsum(_unpack(k, n).view(np.uint64)) for k, n in zip(sent["keys"].to_pylist(), sizes)])
+    values = np.concatenate([_unpack(v, n) for v, n in zip(sent["values"].to_pylist(), sizes)])
+    order = np.argsort(keys, kind="stable")
+    keys, values = keys[order], values[order]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[1:] != keys[:-1]
+    starts, group = np.flatnonzero(new), np.cumsum(new) - 1
+    shared = np.diff(np.append(starts, len(keys))) > 1
+    reply = ((np.add.reduceat(values, starts)[group] - values) << 2) + _SHARED * shared[group]
+    learnt = np.flatnonzero(values > 0)
+    reply[learnt[np.flatnonzero(np.diff(group[learnt], prepend=-1))]] += _FIRST
+    back = np.empty_like(reply)
+    back[order] = reply
+    edges = np.cumsum([0, *sizes])
+    return pa.table({
+        BLOCK: sent[BLOCK], "length": sent["length"], "range": sent["range"], "size": sent["size"],
+        "followers": pa.array([followers] * len(sizes)), "reply": pa.array([_pack(back[i:j]) for i, j in zip(edges, edges[1:])], pa.binary()),
+    })
+
+
+def _read_replies(replies: pa.Table, followers: bool) -> list[np.ndarray]:
+    """For each length the replies to a block's keys, in their order."""
+    rows = sorted((r for r in replies.to_pylist() if r["followers"] == followers), key=lambda r: r["range"])
+    parts = [[np.empty(0, np.int64)] for _ in range(ORDER + 1)]
+    for r in rows:
+        parts[r["length"]].append(_unpack(r["reply"], r["size"]))
+    return [np.concatenate(p) for p in parts]
+
+
+class _Counts:
+    """All runs of a block, how often each was learnt in the corpus (``counts``), and
+    how many of the words seen after each state this block was the first to learn
+    (``followers``). Other blocks hold the rest for states that are ``shared``."""
+
+    def __init__(self, table: pa.Table, replies: pa.Table):
+        self.tokens, self.bounds, learnt = _tokens(table)
+        self.runs = [_find_runs(self.tokens, self.bounds, learnt, length) for length in range(1, ORDER + 1)]
+        replied = _read_replies(replies, followers=False)[1:]
+        self.counts = [runs.counts + (reply >> 2) for runs, reply in zip(self.runs, replied)]
+        self.shared = [np.flatnonzero(reply & _SHARED) for reply in replied[:-1]]
+        first = [(reply & _FIRST) > 0 for reply in replied]
+        self.followers = [
+            np.bincount(runs.number[longer.first[new]], minlength=len(runs.keys))
+            for runs, longer, new in zip(self.runs, self.runs[1:], first[1:])
+        ]
+        self.root = np.array([first[0].sum(), learnt.sum()])  # distinct words, and all
+
+
+def _send_counts(table: pa.Table, sums: _Sums) -> pa.Table:
     tokens, bounds, learnt = _tokens(table)
-    # Every block asks for the root; nothing counts as it.
-    keys, states, counts = [np.array([ROOT])], [np.array([ROOT])], [np.zeros(1, np.int64)]
-    shorter = None
+    rows = []
     for length in range(1, ORDER + 1):
         runs = _find_runs(tokens, bounds, learnt, length)
-        keys.append(runs.keys)
-        states.append(shorter.keys[shorter.number[runs.first]] if shorter else np.full(len(runs.keys), ROOT))
-        counts.append(runs.counts)
-        shorter = runs
-    keys, states, counts = (np.concatenate(x) for x in (keys, states, counts))
-    block = pa.array(np.full(len(keys), table[BLOCK][0].as_py(), dtype=np.int32))
-    return pa.table({"run": pa.array(keys.view(np.int64)), "state": pa.array(states.view(np.int64)), BLOCK: block, "n": pa.array(counts)})
+        rows += sums.send(table[BLOCK][0].as_py(), length, runs.keys, runs.counts)
+    return pa.Table.from_pylist(rows, _SENT)
+
+
+def _send_followers(table: pa.Table, replies: pa.Table, sums: _Sums) -> pa.Table:
+    block, own = table[BLOCK][0].as_py(), _Counts(table, replies)
+    rows = sums.send(block, 0, np.arange(2, dtype=np.uint64), own.root)
+    for k, shared in enumerate(own.shared):
+        rows += sums.send(block, k + 1, own.runs[k].keys[shared], own.followers[k][shared])
+    return pa.Table.from_pylist(rows, _SENT)
 
 
 class Automaton:
@@ -128,22 +210,14 @@ class Automaton:
 class _Model:
     """The counts and weights of all runs of a block."""
 
-    def __init__(self, tokens: np.ndarray, bounds: np.ndarray, learnt: np.ndarray, fetched: pa.Table):
-        key = _column(fetched, "run", np.uint64)
-        order = np.argsort(key)
-        key, count, after = key[order], _column(fetched, "count", np.int64)[order], _column(fetched, "followers", np.int64)[order]
-        place, _ = _lookup(key, np.array([ROOT]))
-        self.train_tokens, distinct = int(count[place[0]]), int(after[place[0]])
-        self.runs = [_find_runs(tokens, bounds, learnt, length) for length in range(1, ORDER + 1)]
-        self.weights, self.failure, counts, followers = [], [], [], []
-        for k, runs in enumerate(self.runs):
-            own = np.zeros(len(runs.keys), dtype=np.int64)
-            if k + 1 < ORDER:
-                longer = self.runs[k + 1]
-                own = np.bincount(runs.number[longer.first[longer.counts > 0]], minlength=len(own))
-            place, there = _lookup(key, runs.keys)
-            counts.append(np.where(there, count[place], runs.counts))
-            followers.append(np.where(there, after[place], own))
+    def __init__(self, table: pa.Table, replies: pa.Table):
+        own = _Counts(table, replies)
+        self.bounds, self.runs, counts, followers = own.bounds, own.runs, own.counts, own.followers
+        others = _read_replies(replies, followers=True)
+        distinct, self.train_tokens = (own.root + (others[0] >> 2)).tolist()
+        for k, shared in enumerate(own.shared):
+            followers[k][shared] += others[k + 1] >> 2
+        self.weights, self.failure = [], []
         self.known = counts[0] > 0
         chance = (counts[0] + 1) / (self.train_tokens + distinct + 1)
         self.weights.append(np.log10(chance))
@@ -179,10 +253,9 @@ class _Model:
         return Automaton(root, words, arcs, failure, shorter)
 
 
-def _score_block(docs: pa.Table, fetched: pa.Table) -> pa.Table:
-    tokens, bounds, learnt = _tokens(docs)
-    model = _Model(tokens, bounds, learnt, fetched)
-    del tokens, learnt
+def _score_block(docs: pa.Table, replies: pa.Table) -> pa.Table:
+    model = _Model(docs, replies)
+    bounds = model.bounds
     place, edges, scores = model.runs[0].number, bounds.tolist(), []
     for part in in_parts(docs["text"].to_pylist(), _PART):
         automaton = model.automaton(edges[part.start], edges[part.stop])
@@ -207,21 +280,15 @@ def score_documents(docs: DataFrame, training: Column, block_bytes: int = BLOCK_
     Repeated rows count, and are scored, each. Without training texts every
     token has probability one.
     """
-    dealt, _ = in_blocks(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training")), block_bytes)
+    dealt, blocks = in_blocks(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training")), block_bytes)
     texts = dealt.select("doc_id", "text", "training", BLOCK)
-    by_run = Window.partitionBy("run")
-    runs = texts.groupBy(BLOCK).applyInArrow(_count_runs, f"run long, state long, {BLOCK} int, n long").select(
-        "run", "state", BLOCK, "n", F.sum("n").over(by_run).alias("count"), (F.min(BLOCK).over(by_run) == F.col(BLOCK)).alias("first")
-    )
-    is_root = F.col("state") == int(ROOT)
-    states = runs.where("first and count > 0").groupBy("state").agg(
-        F.count("*").alias("followers"), F.sum(F.when(is_root, F.col("count"))).alias("train_tokens")
-    ).withColumnRenamed("state", "of")
-    # A block that holds all of a run's occurrences knows what follows it, too.
-    # Naming the state lets both uses of the runs share one shuffle.
-    asked = runs.where(((F.col("count") != F.col("n")) | (F.col("run") == int(ROOT))) & F.col("state").isNotNull())
-    none = F.lit(0).cast("long")
-    fetched = asked.join(states, F.col("run") == F.col("of"), "left").select(
-        "run", BLOCK, F.coalesce("train_tokens", "count").alias("count"), F.coalesce("followers", none).alias("followers")
-    )
-    return texts.groupBy(BLOCK).cogroup(fetched.groupBy(BLOCK)).applyInArrow(_score_block, _SCORES)
+    sums = _Sums(ranges=blocks, bits=min((blocks * block_bytes).bit_length() + 14, 64))
+
+    def add_up(sent: DataFrame, followers: bool) -> DataFrame:
+        return sent.groupBy("length", "range").applyInArrow(lambda rows: _add_up(rows, followers), _REPLY_SQL)
+
+    # Written once for both steps that read it.
+    counts = add_up(texts.groupBy(BLOCK).applyInArrow(lambda docs: _send_counts(docs, sums), _SENT_SQL), False).repartition(BLOCK)
+    sent = texts.groupBy(BLOCK).cogroup(counts.groupBy(BLOCK)).applyInArrow(lambda docs, replies: _send_followers(docs, replies, sums), _SENT_SQL)
+    replies = counts.unionByName(add_up(sent, True))
+    return texts.groupBy(BLOCK).cogroup(replies.groupBy(BLOCK)).applyInArrow(_score_block, _SCORES)
