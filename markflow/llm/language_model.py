@@ -50,7 +50,7 @@ def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 class _Runs(NamedTuple):
     """The distinct runs of one length. Run ``k`` has the hash ``keys[k]``,
-    stands first at token ``first[k]`` and is learnt ``counts[k]`` times;
+    stands at token ``first[k]`` and is learnt ``counts[k]`` times;
     ``number`` has the run that starts at each token, if one does."""
 
     keys: np.ndarray
@@ -62,7 +62,7 @@ class _Runs(NamedTuple):
 def _find_runs(tokens: np.ndarray, bounds: np.ndarray, learnt: np.ndarray, length: int) -> _Runs:
     at = runs_within(bounds, length)
     keys = tokens if length == 1 else hash_runs(tokens, length)[at]
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     new = np.ones(len(keys), dtype=bool)
     new[1:] = keys[1:] != keys[:-1]
@@ -108,13 +108,16 @@ class _Sums(NamedTuple):
 
 _SENT = pa.schema([(BLOCK, pa.int32()), ("length", pa.int32()), ("range", pa.int64()), ("size", pa.int64()), ("keys", pa.binary()), ("values", pa.binary())])
 _SENT_SQL = f"{BLOCK} int, length int, range long, size long, keys binary, values binary"
-_REPLY_SQL = f"{BLOCK} int, length int, range long, size long, followers boolean, reply binary"
+_REPLY_SQL = f"{BLOCK} int, length int, range long, size long, followers boolean, reply binary, shared long, keys binary"
 #: Flags in the lowest bits of a reply: the block is the first that learnt the key; others sent it, too.
 _FIRST, _SHARED = 1, 2
 
 
 def _add_up(sent: pa.Table, followers: bool) -> pa.Table:
-    """Replies to all rows of one range: what the other blocks hold under each key."""
+    """Replies to all rows of one range: what the other blocks hold under each key.
+
+    States that several blocks sent are numbered (``keys``, as differences), so that
+    these need not send the hashes again to add up what follows them."""
     sent = sent.sort_by(BLOCK)  # a task that runs again must name the same first block
     sizes = sent["size"].to_pylist()
     keys = np.concatenate([np.cumsum(_unpack(k, n).view(np.uint64)) for k, n in zip(sent["keys"].to_pylist(), sizes)])
@@ -128,12 +131,15 @@ def _add_up(sent: pa.Table, followers: bool) -> pa.Table:
     reply = ((np.add.reduceat(values, starts)[group] - values) << 2) + _SHARED * shared[group]
     learnt = np.flatnonzero(values > 0)
     reply[learnt[np.flatnonzero(np.diff(group[learnt], prepend=-1))]] += _FIRST
-    back = np.empty_like(reply)
-    back[order] = reply
+    back, numbers = np.empty_like(reply), np.empty_like(reply)
+    back[order], numbers[order] = reply, np.cumsum(shared)[group]
     edges = np.cumsum([0, *sizes])
+    asks = _SHARED if not followers and sent["length"][0].as_py() < ORDER else 0
+    states = [numbers[i:j][back[i:j] & asks > 0] for i, j in zip(edges, edges[1:])]
     return pa.table({
         BLOCK: sent[BLOCK], "length": sent["length"], "range": sent["range"], "size": sent["size"],
         "followers": pa.array([followers] * len(sizes)), "reply": pa.array([_pack(back[i:j]) for i, j in zip(edges, edges[1:])], pa.binary()),
+        "shared": pa.array([len(x) for x in states], pa.int64()), "keys": pa.array([_pack(np.diff(x, prepend=0)) for x in states], pa.binary()),
     })
 
 
@@ -177,8 +183,13 @@ def _send_counts(table: pa.Table, sums: _Sums) -> pa.Table:
 def _send_followers(table: pa.Table, replies: pa.Table, sums: _Sums) -> pa.Table:
     block, own = table[BLOCK][0].as_py(), _Counts(table, replies)
     rows = sums.send(block, 0, np.arange(2, dtype=np.uint64), own.root)
-    for k, shared in enumerate(own.shared):
-        rows += sums.send(block, k + 1, own.runs[k].keys[shared], own.followers[k][shared])
+    values = np.concatenate([followers[shared] for followers, shared in zip(own.followers, own.shared)])
+    begin = 0
+    for r in sorted(replies.to_pylist(), key=lambda r: (r["length"], r["range"])):
+        if r["shared"]:
+            end = begin + r["shared"]
+            rows.append({BLOCK: block, "length": r["length"], "range": r["range"], "size": r["shared"], "keys": r["keys"], "values": _pack(values[begin:end])})
+            begin = end
     return pa.Table.from_pylist(rows, _SENT)
 
 
@@ -285,10 +296,10 @@ def score_documents(docs: DataFrame, training: Column, block_bytes: int = BLOCK_
     sums = _Sums(ranges=blocks, bits=min((blocks * block_bytes).bit_length() + 14, 64))
 
     def add_up(sent: DataFrame, followers: bool) -> DataFrame:
-        return sent.groupBy("length", "range").applyInArrow(lambda rows: _add_up(rows, followers), _REPLY_SQL)
+        return sent.groupBy("length", "range").applyInArrow(lambda rows: _add_up(rows, followers), _REPLY_SQL).repartition(BLOCK)
 
-    # Written once for both steps that read it.
-    counts = add_up(texts.groupBy(BLOCK).applyInArrow(lambda docs: _send_counts(docs, sums), _SENT_SQL), False).repartition(BLOCK)
+    # Both steps that read the counts share their shuffle by block.
+    counts = add_up(texts.groupBy(BLOCK).applyInArrow(lambda docs: _send_counts(docs, sums), _SENT_SQL), False)
     sent = texts.groupBy(BLOCK).cogroup(counts.groupBy(BLOCK)).applyInArrow(lambda docs, replies: _send_followers(docs, replies, sums), _SENT_SQL)
     replies = counts.unionByName(add_up(sent, True))
     return texts.groupBy(BLOCK).cogroup(replies.groupBy(BLOCK)).applyInArrow(_score_block, _SCORES)
