@@ -26,14 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markflow.llm.blocks import BLOCK, in_blocks
-from markflow.llm.words import find_words, hash_runs, in_parts, runs_within
+from markflow.llm.words import find_words, hash_runs, runs_within
 
 #: Words in the longest runs that are learnt.
 ORDER = 3
 #: Text in a block: all its runs are in memory at once.
 BLOCK_BYTES = 8 << 20
-#: Characters whose arcs are in memory at once.
-_PART = 1 << 17
 END = np.uint64(0x656E64)
 
 _SCORES = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -59,11 +57,31 @@ class _Runs(NamedTuple):
     number: np.ndarray
 
 
+def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``keys`` in order, and the place that each had; equal ones keep theirs.
+
+    Keys that end with their place are sorted as plain numbers, in a third of the time of
+    ``np.argsort``. That is left for the few arrays whose order the cut-off ends decide."""
+    if not len(keys):
+        return keys, np.empty(0, dtype=np.int64)
+    low, bits = keys.min(), len(keys).bit_length()
+    cut = max(int(keys.max() - low).bit_length() + bits - 64, 0)
+    packed = (keys - low) >> np.uint64(cut) << np.uint64(bits)
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= np.uint64((1 << bits) - 1)
+    order = packed.view(np.int64)
+    found = keys[order]
+    if cut and (found[1:] < found[:-1]).any():
+        order = np.argsort(keys, kind="stable")
+        found = keys[order]
+    return found, order
+
+
 def _find_runs(tokens: np.ndarray, bounds: np.ndarray, learnt: np.ndarray, length: int) -> _Runs:
     at = runs_within(bounds, length)
     keys = tokens if length == 1 else hash_runs(tokens, length)[at]
-    order = np.argsort(keys)
-    keys = keys[order]
+    keys, order = _sort(keys)
     new = np.ones(len(keys), dtype=bool)
     new[1:] = keys[1:] != keys[:-1]
     starts, at = np.flatnonzero(new), at[order]
@@ -194,33 +212,13 @@ def _send_followers(table: pa.Table, replies: pa.Table, sums: _Sums) -> pa.Table
 
 
 class Automaton:
-    """The part of the model that some texts can reach.
+    """The part of the model that a block's texts can reach.
 
-    Words are numbered, and so are states; ``root`` is the root's number.
-    ``arcs[state * words + word]`` is an arc's weight and the state that it
-    leads to. ``failure`` has the weight of each state's failure arc and
-    ``shorter`` the state that this one leads to.
+    States and arcs are runs: the run ``h w`` is the arc by ``w`` from the state
+    ``h``. ``weights[k]`` has the arcs of ``k + 1`` words, NaN where the state has no such
+    arc, and ``failure[k]`` the failure arcs of the states of ``k + 1`` words.
     """
 
-    def __init__(self, root: int, words: int, arcs: dict[int, tuple[float, int]], failure: dict[int, float], shorter: dict[int, int]):
-        self._root, self._words, self._arcs, self._failure, self._shorter = root, words, arcs, failure, shorter
-
-    def score(self, text: list[int]) -> float:
-        """The log10 probability of a text, in one traversal from the root."""
-        arcs, words, failure, shorter = self._arcs, self._words, self._failure, self._shorter
-        total, at = 0.0, self._root
-        for word in text:
-            while (arc := arcs.get(at * words + word)) is None:
-                total += failure[at]
-                at = shorter[at]
-            total += arc[0]
-            at = arc[1]
-        return total
-
-
-class _Model:
-    """The counts and weights of all runs of a block."""
-
     def __init__(self, table: pa.Table, replies: pa.Table):
         own = _Counts(table, replies)
         self.bounds, self.runs, counts, followers = own.bounds, own.runs, own.counts, own.followers
@@ -242,41 +240,36 @@ class _Model:
             kinds, seen = followers[k - 1], counts[k - 1]
             self.failure.append(np.log10(np.where(kinds > 0, kinds / np.maximum(seen + kinds, 1), 1.0)))
 
-    def automaton(self, begin: int, end: int) -> Automaton:
-        """The automaton for the texts from token ``begin`` to ``end``."""
-        words = len(self.runs[0].keys)
-        offset = np.cumsum([0] + [len(r.keys) for r in self.runs[:-1]])
-        root = int(offset[-1])
-        arcs, failure, shorter = {}, {}, {}
-        for k, runs in enumerate(self.runs):
-            used = np.unique(runs.number[begin : end - k])
-            first = runs.first[used]
-            if k + 1 < ORDER:
-                failure.update(zip((offset[k] + used).tolist(), self.failure[k][used].tolist()))
-                less = offset[k - 1] + self.runs[k - 1].number[first + 1] if k else np.full(len(used), root)
-                shorter.update(zip((offset[k] + used).tolist(), less.tolist()))
-            there = ~np.isnan(self.weights[k][used])
-            used, first = used[there], first[there]
-            state = offset[k - 1] + self.runs[k - 1].number[first] if k else np.full(len(used), root)
-            to = offset[k] + used if k + 1 < ORDER else offset[k - 1] + self.runs[k - 1].number[first + 1]
-            arc = state.astype(np.int64) * words + self.runs[0].number[first + k]
-            arcs.update(zip(arc.tolist(), zip(self.weights[k][used].tolist(), to.tolist())))
-        return Automaton(root, words, arcs, failure, shorter)
+    def read(self) -> np.ndarray:
+        """What each token adds to the log10 probability of its text.
+
+        The words before a token tell the state it is read in, so all tokens are read
+        at once: each starts from its longest state and follows failure arcs to
+        the first state with an arc for it. States never seen fail for free.
+        """
+        total, waits = np.zeros(self.bounds[-1]), np.ones(self.bounds[-1], dtype=bool)
+        before = np.arange(len(total)) - np.repeat(self.bounds[:-1], np.diff(self.bounds))
+        for k in reversed(range(ORDER)):
+            at = np.flatnonzero(waits & (before >= k))
+            arcs = self.weights[k][self.runs[k].number[at - k]]
+            fails = np.isnan(arcs)
+            if k:
+                arcs[fails] = self.failure[k - 1][self.runs[k - 1].number[at[fails] - k]]
+            total[at] += arcs
+            waits[at] = fails
+        return total
 
 
 def _score_block(docs: pa.Table, replies: pa.Table) -> pa.Table:
-    model = _Model(docs, replies)
-    bounds = model.bounds
-    place, edges, scores = model.runs[0].number, bounds.tolist(), []
-    for part in in_parts(docs["text"].to_pylist(), _PART):
-        automaton = model.automaton(edges[part.start], edges[part.stop])
-        scores += [automaton.score(place[edges[k] : edges[k + 1]].tolist()) for k in range(part.start, part.stop)]
+    model = Automaton(docs, replies)
+    bounds, place = model.bounds, model.runs[0].number
     known = np.concatenate([[0], np.cumsum(model.known[place])])
     return pa.table({
         "doc_id": docs["doc_id"].cast(pa.int64()), "training": docs["training"],
         "n_tokens": pa.array(np.diff(bounds).astype(np.int64)), "n_known": pa.array(np.diff(known[bounds]).astype(np.int64)),
         "train_tokens": pa.array(np.full(len(docs), model.train_tokens, dtype=np.int64)),
-        "base_score": pa.array(np.add.reduceat(model.weights[0][place], bounds[:-1])), "score": pa.array(scores, pa.float64()),
+        "base_score": pa.array(np.add.reduceat(model.weights[0][place], bounds[:-1])),
+        "score": pa.array(np.add.reduceat(model.read(), bounds[:-1])),
     })
 
 

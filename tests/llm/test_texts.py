@@ -5,12 +5,15 @@ import hashlib
 import math
 import random
 import re
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from markflow.llm import language_model, near_documents, packing, quality, repeats, sharding, tokens, word_bpe
+from markflow.llm.blocks import BLOCK
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -177,6 +180,35 @@ def test_a_pair_seen_once_scores_above_an_unseen_one(spark):
     assert got[100].base_score == got[101].base_score and got[100].score > got[101].score
 
 
+@pytest.mark.parametrize("keys", [[], [7], [3, 1, 3, 1, 2], [(5 << 60) + 3, (5 << 60) + 1, 2**64 - 1, (5 << 60) + 2, 0, 0]])
+def test_run_hashes_are_sorted_in_full(keys):
+    found, order = language_model._sort(np.array(keys, dtype=np.uint64))
+    assert found.tolist() == sorted(keys) and order.tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
+def test_scoring_runs_no_python_per_word():
+    def lines_run(text):
+        docs = pa.table({"doc_id": [1], "text": [text], "training": [True], BLOCK: pa.array([0], pa.int32())})
+        sums, steps = language_model._Sums(ranges=1, bits=64), Counter()
+        add_up = lambda sent, followers: [language_model._add_up(sent.slice(k, 1), followers) for k in range(len(sent))]
+        counts = pa.concat_tables(add_up(language_model._send_counts(docs, sums), False))
+        replies = pa.concat_tables([counts, *add_up(language_model._send_followers(docs, counts, sums), True)])
+
+        def trace(frame, event, _):
+            steps[event] += frame.f_code.co_filename == language_model.__file__
+            return trace
+
+        before = sys.gettrace()
+        sys.settrace(trace)
+        try:
+            language_model._score_block(docs, replies)
+        finally:
+            sys.settrace(before)
+        return steps["line"]
+
+    assert 0 < lines_run("a b c " * 1000) == lines_run("a b c " * 10)
+
+
 def test_quality_separates_noise_from_prose_on_unseen_rows(spark):
     pick = random.Random(5)
     prose = lambda: " ".join(pick.choice(["the", "of", "rain", "falls", "on", "hills."]) for _ in range(40))
