@@ -43,6 +43,21 @@ def test_attempts_are_read_once(site):
     assert len(re.findall(r"Relation \[.*uniqueid#", plan)) == 1
 
 
+def test_no_shuffle_carries_attempts_with_their_learners(spark, site):
+    """Each attempt would take its learner's enrolments and curricula along."""
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "-1")
+    try:
+        plan = dashboards.report_marks(site, list(config.ROSTER))._jdf.queryExecution()
+        text = plan.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set(size, before)
+    carried = [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)]
+    assert any("timemodified" in c and "attempt" in c for c in carried)
+    assert not any(c & {"attempt", "userid"} == {"attempt", "userid"} and c & {"programmes", "enrolments", "firstname"} for c in carried)
+
+
 def test_checks_are_counted_as_reported(site):
     got = {r.report: (r["rows"], r.empty) for r in dashboards.daily_check_counts(site).collect()}
     reports = {
